@@ -22,17 +22,17 @@ _JSON_NULL_KIND = "VOID"
 ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
 _ZONE_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
 
-# A finite decimal number: optional sign, digits with an optional point, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+# Characters trimmed from both ends of text fields and frames: JSON whitespace.
+_WHITESPACE = " \t\n\r"
 
 
 def _trimmed(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(_WHITESPACE))
 
 
 def json_kind(variant: Column, field: str) -> Column:
     """Kind of one top-level JSON field: 'STRING', 'BIGINT', 'VOID' (JSON null) ..., NULL if absent."""
-    return F.schema_of_variant(F.variant_get(variant, f"$.{field}"))
+    return F.schema_of_variant(F.variant_get(variant, f"$.{field}", "variant"))
 
 
 def parse_frames(frames: DataFrame) -> DataFrame:
@@ -95,36 +95,34 @@ def parse_event_time(text: Column, fallback: Column) -> tuple[Column, Column]:
     return F.coalesce(parsed, fallback), parsed.isNull()
 
 
-def coerce_decimal(text: Column) -> tuple[Column, Column]:
-    """``(value, bad)`` for one decimal text field.
+def coerce_decimal(text: Column) -> Column:
+    """DECIMAL(20,8) of one decimal text field; NULL for NULL, blank or unusable text.
 
-    NULL or blank text gives NULL. Otherwise the trimmed text must be a finite number,
-    rounded half up to 8 places and below 10^12 in magnitude, else ``bad`` is True.
+    Spark's string-to-decimal cast accepts exactly a finite number with optional sign,
+    point and exponent, rounds half up to 8 places, and yields NULL at or above 10^12.
     """
+    return F.when(_trimmed(text) != "", _trimmed(text).try_cast(DECIMAL)).cast(DECIMAL)
+
+
+def _unusable(text: Column) -> Column:
     t = _trimmed(text)
-    blank = text.isNull() | (t == "")
-    value = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(DECIMAL))
-    return F.when(~blank, value).cast(DECIMAL), ~blank & value.isNull()
+    return text.isNotNull() & (t != "") & t.try_cast(DECIMAL).isNull()
 
 
 def type_wire_ticks(wire: DataFrame, fallback_time: Column) -> DataFrame:
     """Add typed decimals, event time and ``time_imputed``, plus ``_bad_decimal``.
 
     Any unusable decimal marks the row bad; the caller rejects it as ``bad_decimal``.
+    The check is one ``exists`` over the nine texts, so a filter on it stays small.
     """
-    bad_any = F.lit(False)
-    typed = {}
-    for f in DECIMAL_FIELDS:
-        value, bad = coerce_decimal(F.col(f))
-        typed[f] = value
-        bad_any = bad_any | bad
+    bad_any = F.exists(F.array(*[F.col(f) for f in DECIMAL_FIELDS]), _unusable)
     time, imputed = parse_event_time(F.col("time"), fallback_time)
     keep = [c for c in wire.columns if c not in DECIMAL_FIELDS and c != "time"]
     return wire.select(
         *keep,
         time.alias("time"),
         imputed.alias("time_imputed"),
-        *[typed[f].alias(f) for f in DECIMAL_FIELDS],
+        *[coerce_decimal(F.col(f)).alias(f) for f in DECIMAL_FIELDS],
         bad_any.alias("_bad_decimal"),
     )
 
