@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators import analytics as A
 from tickwise.operators import approx, filters, gauges, quality, series, topk
-from tickwise.session import configure
+from tickwise.session import configure, new_work_dir
 from tickwise.sources.tables import newest_time, read_table, read_ticks
 
 
@@ -157,3 +157,23 @@ def approx_distinct_products(spark, tables_dir):
 
 def approx_price_quantiles(spark, tables_dir):
     return approx.approx_price_quantiles(_ticks(spark, tables_dir))
+
+
+def dashboard_refresh_job(ticks: DataFrame, thresholds: DataFrame, serving_dir: str, as_of=None,
+                          products=None) -> DataFrame:
+    """Refresh the dashboard's serving tables: gauge rows and the trailing-hour series.
+
+    Each refresh overwrites both tables. For a refresh every few seconds run the
+    dashboard stream instead, which keeps the same tables current incrementally.
+    """
+    rows = gauges.dashboard_gauges(ticks, thresholds) if products is None else \
+        gauges.dashboard_gauges(ticks, thresholds, products)
+    rows.write.mode("overwrite").parquet(f"{serving_dir}/gauges")
+    series.price_series(ticks, as_of).write.mode("overwrite").parquet(f"{serving_dir}/series")
+    return ticks.sparkSession.read.parquet(f"{serving_dir}/gauges")
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ticks = _ticks(spark, tables_dir)
+    serving = new_work_dir(spark, "dashboard")
+    return dashboard_refresh_job(ticks, read_table(spark, tables_dir, "gauge_thresholds"), serving, newest_time(ticks))
