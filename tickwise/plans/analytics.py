@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators import analytics as A
 from tickwise.operators import approx, filters, gauges, quality, series, topk
+from tickwise.plans.reference import AS_OF_SQL, HOUR_US, MINUTE_US, TICK_COLUMNS_SQL, bucket_sql, utc_day_sql
 from tickwise.session import configure, new_work_dir
 from tickwise.sources.tables import newest_time, read_table, read_ticks
 
@@ -177,3 +178,166 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     ticks = _ticks(spark, tables_dir)
     serving = new_work_dir(spark, "dashboard")
     return dashboard_refresh_job(ticks, read_table(spark, tables_dir, "gauge_thresholds"), serving, newest_time(ticks))
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+# Each constant states in plain SQL what the job of the same name returns.
+
+_MIN = bucket_sql("time", MINUTE_US)
+_HOUR = bucket_sql("time", HOUR_US)
+_DAY = utc_day_sql("time")
+_OPEN = "first(price ORDER BY time, sequence NULLS FIRST)"
+_CLOSE = "first(price ORDER BY time DESC, sequence DESC NULLS LAST)"
+_MEAN = "CAST(sum(price) AS DOUBLE) / NULLIF(count(price), 0)"
+
+TICK_COUNT_SQL = "SELECT count(*) AS tick_count FROM ticks"
+DISTINCT_PRODUCTS_SQL = "SELECT DISTINCT product_id AS message_count FROM ticks"
+PRODUCT_COUNTS_SQL = "SELECT product_id, count(*) AS message_count FROM ticks GROUP BY product_id"
+SCAN_TICKS_SQL = f"SELECT {TICK_COLUMNS_SQL} FROM ticks"
+FILTER_PRODUCTS_SQL = f"SELECT {TICK_COLUMNS_SQL} FROM ticks WHERE product_id IN ('BTC-USD', 'ETH-USD')"
+FILTER_SUBSCRIPTION_SQL = (
+    f"SELECT {TICK_COLUMNS_SQL} FROM ticks "
+    "WHERE type = 'ticker' AND product_id IN ('BTC-USD', 'ETH-USD', 'BTC-EUR', 'ETH-EUR')"
+)
+FILTER_TRAILING_SQL = f"SELECT {TICK_COLUMNS_SQL} FROM ticks WHERE time > {AS_OF_SQL} - INTERVAL 1 HOUR"
+CHRONOLOGICAL_SQL = f"SELECT {TICK_COLUMNS_SQL} FROM ticks ORDER BY time, sequence NULLS FIRST, product_id"
+
+MINUTE_STATS_SQL = f"""
+SELECT product_id, {_MIN} AS window_start, {_MIN} + INTERVAL 1 MINUTE AS window_end,
+       {_MEAN} AS avg_price, min(price) AS min_price, max(price) AS max_price, count(*) AS tick_count
+FROM ticks WHERE product_id IN ('BTC-USD', 'ETH-USD')
+GROUP BY product_id, {_MIN}
+"""
+
+MINUTE_AVERAGE_SQL = f"""
+SELECT product_id, {_MIN} AS window_start, {_MEAN} AS avg_price
+FROM ticks GROUP BY product_id, {_MIN}
+"""
+
+
+def _cross_rate_sql(num: str, den: str, key: str, names: tuple[str, str, str], time_name: str, limit: str) -> str:
+    n, d, r = names
+    return f"""
+SELECT {time_name}, {n}, {d}, CAST({n} AS DOUBLE) / NULLIF(CAST({d} AS DOUBLE), 0) AS {r}
+FROM (
+  SELECT {key} AS {time_name},
+         max(CASE WHEN product_id = '{num}' THEN price END) AS {n},
+         max(CASE WHEN product_id = '{den}' THEN price END) AS {d}
+  FROM ticks WHERE product_id IN ('{num}', '{den}') GROUP BY {key}
+) {limit}
+"""
+
+
+ETH_BTC_RATIO_SQL = _cross_rate_sql("ETH-USD", "BTC-USD", "time", ("eth_price", "btc_price", "eth_btc_ratio"),
+                                    "time", "ORDER BY time DESC LIMIT 10")
+USD_EUR_RATE_SQL = _cross_rate_sql("BTC-USD", "BTC-EUR", "time", ("btc_usd", "btc_eur", "usd_eur_rate"),
+                                   "time", "ORDER BY time DESC LIMIT 10")
+CROSS_RATE_HOURLY_SQL = _cross_rate_sql("ETH-USD", "BTC-USD", _HOUR, ("num_price", "den_price", "rate"),
+                                        "bucket_start", "")
+
+TRAILING_AVERAGE_SQL = f"""
+SELECT product_id, {_MEAN} AS avg_price, count(*) AS tick_count
+FROM ticks WHERE time > {AS_OF_SQL} - INTERVAL 1 HOUR GROUP BY product_id
+"""
+
+_FIVE = bucket_sql("time", 5 * MINUTE_US)
+OHLC_CANDLES_SQL = f"""
+SELECT {_FIVE} AS time, product_id, {_OPEN} AS open, max(price) AS high, min(price) AS low, {_CLOSE} AS close
+FROM ticks WHERE product_id = 'BTC-USD' AND time > {AS_OF_SQL} - INTERVAL 24 HOUR
+GROUP BY {_FIVE}, product_id ORDER BY 1
+"""
+
+FRESHNESS_SQL = f"""
+SELECT product_id, max(time) AS last_update,
+       (epoch_us({AS_OF_SQL}) - epoch_us(max(time))) / 1000000.0 AS lag_seconds
+FROM ticks GROUP BY product_id
+"""
+
+PRICE_SERIES_SQL = f"""
+SELECT time, product_id AS metric, price AS value FROM ticks
+WHERE time > {AS_OF_SQL} - INTERVAL 1 HOUR ORDER BY time, sequence NULLS FIRST, product_id
+"""
+
+LATEST_QUOTES_SQL = """
+SELECT product_id, price, best_bid, best_ask, time FROM ticks
+ORDER BY time DESC, sequence DESC NULLS LAST, product_id DESC LIMIT 20
+"""
+RECENT_TICKS_SQL = """
+SELECT product_id, price, time FROM ticks
+ORDER BY time DESC, sequence DESC NULLS LAST, product_id DESC LIMIT 10
+"""
+LATEST_PRICE_SQL = f"""
+SELECT product_id, {_CLOSE} AS value, max(time) AS time FROM ticks
+WHERE product_id IN ('BTC-USD', 'BTC-EUR', 'ETH-USD', 'ETH-EUR') GROUP BY product_id
+"""
+LATEST_PER_PRODUCT_SQL = """
+SELECT product_id, rank, price, best_bid, best_ask, time FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY time DESC, sequence DESC NULLS LAST) AS rank
+  FROM ticks) WHERE rank <= 1
+"""
+
+
+def _band_sql(price: str, product: str) -> str:
+    return (
+        f"CASE WHEN {price} IS NULL THEN NULL ELSE coalesce((SELECT first(g.band ORDER BY g.lower_bound DESC) "
+        f"FROM gauge_thresholds g WHERE g.product_id = {product} AND g.lower_bound <= {price}), 'base') END"
+    )
+
+
+GAUGE_BANDS_SQL = f"""
+SELECT product_id, price, time, {_band_sql('l.price', 'l.product_id')} AS band FROM (
+  SELECT product_id, {_CLOSE} AS price, max(time) AS time FROM ticks
+  WHERE product_id IN (SELECT product_id FROM gauge_thresholds) GROUP BY product_id) l
+"""
+DASHBOARD_REFRESH_SQL = f"""
+SELECT product_id, value, time, {_band_sql('l.value', 'l.product_id')} AS band FROM (
+  SELECT product_id, {_CLOSE} AS value, max(time) AS time FROM ticks
+  WHERE product_id IN ('BTC-USD', 'BTC-EUR', 'ETH-USD', 'ETH-EUR') GROUP BY product_id) l
+"""
+
+HOURLY_TICK_COUNTS_SQL = f"""
+SELECT product_id, {_HOUR} AS hour_start, count(*) AS ticks, count(price) AS priced
+FROM ticks GROUP BY product_id, {_HOUR}
+"""
+
+DAILY_PRODUCT_SUMMARY_SQL = f"""
+SELECT product_id, {_DAY} AS day, count(*) AS ticks, min(time) AS first_time, max(time) AS last_time,
+       {_OPEN} AS open, max(price) AS high, min(price) AS low, {_CLOSE} AS close
+FROM ticks GROUP BY product_id, {_DAY}
+"""
+
+OHLC_ALL_PRODUCTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT product_id, {m} AS width_minutes, {bucket_sql('time', m * MINUTE_US)} AS bucket_start,
+       {_OPEN} AS open, max(price) AS high, min(price) AS low, {_CLOSE} AS close, count(*) AS tick_count
+FROM ticks GROUP BY product_id, {bucket_sql('time', m * MINUTE_US)}"""
+    for m in (1, 5, 60)
+)
+
+DATA_QUALITY_CHECKS_SQL = f"""
+SELECT product_id, {_DAY} AS day, count(*) AS rows,
+       count(CASE WHEN type = 'ticker' AND price IS NULL THEN 1 END) AS null_price,
+       count(CASE WHEN price = 0 THEN 1 END) AS zero_price,
+       count(CASE WHEN best_bid > best_ask THEN 1 END) AS crossed_book,
+       count(CASE WHEN price < low_24h OR price > high_24h THEN 1 END) AS outside_range,
+       count(CASE WHEN sequence IS NULL THEN 1 END) AS null_sequence
+FROM ticks GROUP BY product_id, {_DAY}
+"""
+
+DUPLICATE_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM ticks),
+     c AS (SELECT product_id, sequence FROM d WHERE sequence IS NOT NULL
+           GROUP BY product_id, sequence HAVING count(*) > 1)
+SELECT t.product_id, count(*) AS rows,
+       count(t.sequence) - count(DISTINCT t.sequence) AS keyed_extra,
+       count(*) - (SELECT count(*) FROM d WHERE d.product_id = t.product_id) AS exact_extra,
+       (SELECT count(*) FROM c WHERE c.product_id = t.product_id) AS conflicting
+FROM ticks t GROUP BY t.product_id
+"""
+
+SEQUENCE_GAPS_SQL = """
+SELECT product_id, after_sequence, before_sequence, before_sequence - after_sequence - 1 AS missing FROM (
+  SELECT product_id, sequence AS before_sequence,
+         lag(sequence) OVER (PARTITION BY product_id ORDER BY sequence) AS after_sequence
+  FROM (SELECT DISTINCT product_id, sequence FROM ticks WHERE sequence IS NOT NULL))
+WHERE before_sequence - after_sequence > 1
+"""

@@ -222,3 +222,16 @@ def encode_ticks(spark, tables_dir):
     configure(spark)
     return encode_ticks_frame(read_ticks(spark, tables_dir))
 
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+
+READ_TOPIC_SQL = """
+WITH pos AS (
+  SELECT topic, partition,
+         first(committed_offset ORDER BY committed_at DESC, committed_offset DESC) AS position
+  FROM consumer_offsets WHERE group_id = 'tick-loader' GROUP BY topic, partition)
+SELECT r.key, r.value, r.topic, r.partition, r."offset", r.timestamp
+FROM topic_records r LEFT JOIN pos p ON r.topic = p.topic AND r.partition = p.partition
+WHERE p.position IS NULL OR r."offset" >= p.position
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.timeexpr import as_of_column, interval, utc_day
 from tickwise.operators import records as RC
+from tickwise.plans.reference import AS_OF_SQL, TICK_COLUMNS_SQL, utc_day_sql
 from tickwise.session import configure, new_work_dir
 from tickwise.sources import ticktable
 from tickwise.sources.tables import newest_time, read_table, read_ticks
@@ -178,3 +179,14 @@ def reload_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     reload_days_job(spark, read_table(spark, tables_dir, "topic_records"),
                     read_table(spark, tables_dir, "schema_versions"), name, days, f"{work}/staged")
     return spark.table(name).select(*TICK_COLUMNS)
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+
+_DAY = utc_day_sql("time")
+_KEPT = f"{_DAY} >= CAST(timezone('UTC', {AS_OF_SQL} - INTERVAL 3 DAY) AS DATE)"
+
+WRITE_PARTITIONED_SQL = f"SELECT {TICK_COLUMNS_SQL}, {_DAY} AS day FROM ticks"
+CLUSTER_TICKS_SQL = WRITE_PARTITIONED_SQL
+APPLY_RETENTION_SQL = f"SELECT {TICK_COLUMNS_SQL} FROM ticks WHERE {_KEPT}"
+MAINTAIN_TICK_TABLE_SQL = APPLY_RETENTION_SQL
