@@ -63,7 +63,19 @@ def parse_frames(frames: DataFrame) -> DataFrame:
             ok = kind == F.lit("STRING")
             value = F.variant_get(F.col("_v"), f"$.{f}", "string")
         fields.append(F.when(ok, value).alias(f))
-    return with_var.withColumn("_kinds", kinds).select(*frames.columns, "is_object", "_kinds", *fields)
+    parsed = with_var.withColumn("_kinds", kinds).select(*frames.columns, "is_object", "_kinds", *fields)
+    return evaluate_once(parsed)
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Pass rows through a one-row generator so that later filters stay above it.
+
+    Catalyst moves a filter below a projection by substituting the projected
+    expressions, which would repeat the JSON parse inside every predicate that tests a
+    parsed field. A filter on a generator's output cannot move below the generator, so
+    each frame is parsed exactly once however the result is filtered.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def frame_reject_reason() -> Column:

@@ -6,6 +6,8 @@ With the Kafka connector on the classpath the same envelopes come from
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,13 +86,19 @@ def write_topic(records: DataFrame, path: str, partitions: int = 12, topic: str
     try:
         existing = spark.read.parquet(path)
         base = existing.groupBy("partition").agg((F.max("offset") + 1).alias("end_offset"))
-    except Exception:
+    except AnalysisException:
         base = None
-    stamped = assign_offsets(assign_partitions(out, partitions), base).select(
-        "key", "value", F.lit(topic).alias("topic"), "partition", "offset",
-        F.current_timestamp().alias("timestamp"),
-    )
-    stamped.write.mode("append").parquet(path)
+    # Offsets are numbered from two passes over the keyed records; persisting them
+    # evaluates the input once and gives both passes the same slices.
+    keyed = assign_partitions(out, partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stamped = assign_offsets(keyed, base).select(
+            "key", "value", F.lit(topic).alias("topic"), "partition", "offset",
+            F.current_timestamp().alias("timestamp"),
+        )
+        stamped.write.mode("append").parquet(path)
+    finally:
+        keyed.unpersist()
     return spark.read.parquet(path)
 
 
