@@ -40,22 +40,25 @@ def _schemas(folder):
     return {r["schema_id"]: json.loads(r["schema_json"]) for r in rows}
 
 
-def test_encode_then_decode_gives_back_ticks(spark):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_encode_then_decode_gives_back_ticks(spark, folder):
     configure(spark)
-    base = data_dir("sf0.01")
-    ticks = spark.read.parquet(f"{base}/ticks.parquet")
-    schemas = _schemas("sf0.01")
-    encoded = encode_ticks_frame(ticks).collect()
-    stored = ticks.collect()
-    assert len(encoded) == len(stored)
-    for row, enc in zip(stored, encoded):
-        sid, rec = framed_record(bytes(enc.value), schemas)
-        assert sid == 100001 and bytes(enc.key).decode() == row.product_id
-        assert rec["sequence"] == row.sequence and rec["trade_id"] == row.trade_id
-        assert rec["type"] == (row.type or "") and rec["side"] == row.side
-        for f in DEC:
-            assert decimal_value(rec[f])[0] == row[f]
-        assert event_time(rec["time"], None)[0].replace(tzinfo=None) == row.time
+    ticks = spark.read.parquet(f"{data_dir(folder)}/ticks.parquet")
+    schemas = _schemas(folder)
+
+    def stored(r):
+        return (r.product_id, r.type or "", r.sequence, r.trade_id, r.side, *[r[f] for f in DEC], r.time)
+
+    def decoded(e):
+        sid, rec = framed_record(bytes(e.value), schemas)
+        assert sid == 100001 and bytes(e.key).decode() == rec["product_id"]
+        return (rec["product_id"], rec["type"], rec["sequence"], rec["trade_id"], rec["side"],
+                *[decimal_value(rec[f])[0] for f in DEC], event_time(rec["time"], None)[0].replace(tzinfo=None))
+
+    key = lambda t: tuple((x is None, str(x)) for x in t)
+    want = sorted((stored(r) for r in ticks.collect()), key=key)
+    got = sorted((decoded(e) for e in encode_ticks_frame(ticks).collect()), key=key)
+    assert got == want
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

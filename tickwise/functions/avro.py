@@ -17,7 +17,7 @@ import sys
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark import cloudpickle
@@ -31,28 +31,49 @@ def _hex_byte(c: Column) -> Column:
     return F.lpad(F.hex(c), 2, "0")
 
 
-def zigzag_varint(n: Column, max_bytes: int = 10) -> Column:
-    """Avro ``long`` encoding of ``n`` (zigzag, then base-128 varint) as binary.
+def zigzag(n: Column) -> Column:
+    """Zigzag form of a signed long: small magnitudes become small unsigned values."""
+    return F.shiftleft(n.cast("bigint"), 1).bitwiseXOR(F.shiftright(n.cast("bigint"), 63))
+
+
+def varint(z: Column, max_bytes: int = 10) -> Column:
+    """Base-128 varint bytes of the unsigned 64-bit value ``z``.
 
-    One ``aggregate`` loop emits a 7-bit group per step until the rest is zero, so each
-    field stays one small expression inside generated code.
+    Built from bit arithmetic only: each output byte is a 7-bit group with a
+    continuation bit; up to eight bytes are packed big-endian into one long, the rest
+    into a second, and the hex text of the packed longs is cut to the byte count.
+    ``z`` should be a plain column: it is referenced once per byte.
     """
-    z = F.shiftleft(n.cast("bigint"), 1).bitwiseXOR(F.shiftright(n.cast("bigint"), 63))
+    def byte(i: int) -> Column:
+        group = F.shiftrightunsigned(z, 7 * i).bitwiseAND(F.lit(127))
+        if 7 * (i + 1) >= 64:
+            return group
+        more = F.shiftrightunsigned(z, 7 * (i + 1)) != 0
+        return F.when(more, group.bitwiseOR(F.lit(128))).otherwise(group)
+
+    def packed(indices) -> Column:
+        word = F.lit(0).cast("bigint")
+        for slot, i in enumerate(indices):
+            word = word.bitwiseOR(F.shiftleft(byte(i).cast("bigint"), 56 - 8 * slot))
+        return F.lpad(F.hex(word), 16, "0")
+
+    count = F.lit(1)
+    for i in range(1, max_bytes):
+        count = count + F.when(F.shiftrightunsigned(z, 7 * i) != 0, F.lit(1)).otherwise(F.lit(0))
+    text = packed(range(min(8, max_bytes)))
+    if max_bytes > 8:
+        text = F.concat(text, packed(range(8, max_bytes)))
+    return F.unhex(F.substring(text, 1, count * 2))
 
-    def step(acc, i):
-        rest = F.shiftrightunsigned(acc["z"], 7)
-        group = acc["z"].bitwiseAND(F.lit(127))
-        byte = F.when(rest != 0, group.bitwiseOR(F.lit(128))).otherwise(group)
-        emitted = F.struct(rest.alias("z"), F.concat(acc["h"], _hex_byte(byte)).alias("h"))
-        return F.when((acc["z"] == 0) & (i > 1), acc).otherwise(emitted)
 
-    start = F.struct(z.alias("z"), F.lit("").alias("h"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(max_bytes)), start, step, lambda acc: F.unhex(acc["h"]))
+def zigzag_varint(n: Column, max_bytes: int = 10) -> Column:
+    """Avro ``long`` encoding of ``n``: zigzag, then base-128 varint, as binary."""
+    return varint(zigzag(n), max_bytes)
 
 
 def _string_bytes(s: Column) -> Column:
-    data = F.encode(s, "UTF-8")
-    return F.concat(zigzag_varint(F.octet_length(data), 5), data)
+    # octet_length of a string is its UTF-8 byte count, so the text is encoded only once.
+    return F.concat(zigzag_varint(F.octet_length(s), 5), F.encode(s, "UTF-8"))
 
 
 def _field_bytes(value: Column, avro_type) -> Column:
@@ -71,10 +92,53 @@ def schema_header(schema_id: int) -> Column:
 
 
 def encode_wire(schema_id: int, fields: Sequence = WIRE_FIELDS) -> Column:
-    """Framed Avro value of the wire columns of the current row under ``fields``."""
+    """Framed Avro value of the wire columns of the current row under ``fields``.
+
+    One expression for the whole record; for many fields prefer ``with_encoded_value``,
+    which keeps each generated method small.
+    """
     return F.concat(schema_header(schema_id), *[_field_bytes(F.col(name), t) for name, t in fields])
 
 
+# Fields encoded per projection step; keeps each generated method well under the JVM limit.
+_FIELDS_PER_STEP = 5
+
+
+def _zigzag_input(name: str, avro_type) -> Column:
+    inner = avro_type[1] if isinstance(avro_type, tuple) else avro_type
+    return zigzag(F.col(name) if inner == "long" else F.octet_length(F.col(name)))
+
+
+def _field_bytes_from(name: str, avro_type, z: Column) -> Column:
+    inner = avro_type[1] if isinstance(avro_type, tuple) else avro_type
+    body = varint(z) if inner == "long" else F.concat(varint(z, 5), F.encode(F.col(name), "UTF-8"))
+    if isinstance(avro_type, tuple):
+        return F.when(F.col(name).isNull(), F.unhex(F.lit("00"))).otherwise(F.concat(F.unhex(F.lit("02")), body))
+    return body
+
+
+def with_encoded_value(df: DataFrame, schema_id: int, out: str = "value", fields: Sequence = WIRE_FIELDS) -> DataFrame:
+    """Add ``out``: the framed Avro value of each row's wire columns.
+
+    First the zigzag form of every long and string length is computed as a column;
+    then the field bytes are built a few fields per projection. Each step sits behind
+    a one-row generator, so Catalyst neither repeats the zigzag arithmetic in every
+    byte nor merges the steps into one oversized generated method.
+    """
+    from tickwise.functions.parsing import evaluate_once
+
+    zs = {name: f"_avro_z_{i}" for i, (name, _) in enumerate(fields)}
+    df = evaluate_once(df.select("*", *[_zigzag_input(n, t).alias(zs[n]) for n, t in fields]))
+    parts = []
+    for k in range(0, len(fields), _FIELDS_PER_STEP):
+        name = f"_avro_part{k}"
+        chunk = fields[k:k + _FIELDS_PER_STEP]
+        df = evaluate_once(df.withColumn(name, F.concat(*[_field_bytes_from(n, t, F.col(zs[n])) for n, t in chunk])))
+        parts.append(name)
+    value = F.concat(schema_header(schema_id), *[F.col(p) for p in parts])
+    return df.withColumn(out, value).drop(*parts, *zs.values())
+
+
 def header_schema_id(value: Column) -> Column:
     """Bytes 1-4 as a big-endian signed int when the value has 5+ bytes and byte 0 is 0."""
     ok = value.isNotNull() & (F.octet_length(value) >= 5) & (F.hex(F.substring(value, 1, 1)) == "00")

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions import parsing
-from tickwise.functions.avro import encode_wire
+from tickwise.functions.avro import with_encoded_value
+from tickwise.functions.parallel import spread_for_cpu
 from tickwise.functions.timeexpr import utc_day
 from tickwise.schemas import (
     DECIMAL_FIELDS, SUBSCRIBED_PRODUCTS, TICK_COLUMNS, TICKER_TYPE, TOPIC, WIRE_NAMES,
@@ -27,7 +28,7 @@ def parse_frames(frames: DataFrame) -> DataFrame:
 
 def classify_frames(frames: DataFrame) -> DataFrame:
     """Parsed frames with ``reject_reason`` (NULL for a frame valid under the wire schema)."""
-    parsed = parsing.parse_frames(frames)
+    parsed = parsing.parse_frames(spread_for_cpu(frames))
     return parsed.withColumn("reject_reason", parsing.frame_reject_reason())
 
 
@@ -100,11 +101,17 @@ def publish_records(frames: DataFrame, products: Iterable[str] = SUBSCRIBED_PROD
     Text fields travel unchanged, absent fields as null. Repeated frames give repeated
     records.
     """
-    ok = classify_frames(frames).where(F.col("reject_reason").isNull() & subscribed(products))
-    return ok.select(
+    return encode_classified(classify_frames(frames), products, schema_id, topic)
+
+
+def encode_classified(classified: DataFrame, products: Iterable[str] = SUBSCRIBED_PRODUCTS,
+                      schema_id: int = WRITER_SCHEMA_ID, topic: str = TOPIC) -> DataFrame:
+    """Topic records of already classified frames that are valid and subscribed."""
+    ok = classified.where(F.col("reject_reason").isNull() & subscribed(products)).select("frame_id", *WIRE_NAMES)
+    return with_encoded_value(ok, schema_id).select(
         "frame_id",
         F.encode("product_id", "UTF-8").alias("key"),
-        encode_wire(schema_id).alias("value"),
+        "value",
         F.lit(topic).alias("topic"),
     )
 

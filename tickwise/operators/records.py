@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickwise.functions import parsing
 from tickwise.functions.avro import decode_framed, header_schema_id
 from tickwise.functions.joins import join_small
+from tickwise.functions.parallel import spread_for_cpu
 from tickwise.functions.timeexpr import utc_day
 from tickwise.schemas import (
     EXTRA_WIRE_FIELDS, LOADED_COLUMNS, REJECT_UNDECODABLE, TICK_COLUMNS, WIRE_NAMES,
@@ -28,7 +29,7 @@ def with_writer_schema(records: DataFrame, registry: DataFrame) -> DataFrame:
 
 def decoded_records(records: DataFrame, registry: DataFrame) -> DataFrame:
     """Every record with ``_ok`` and the decoded wire fields (NULL when undecodable)."""
-    with_schema = with_writer_schema(records, registry)
+    with_schema = with_writer_schema(spread_for_cpu(records), registry)
     decoded = with_schema.withColumn(
         "_d", F.when(F.col("_schema_json").isNotNull(), decode_framed(F.col("value"), F.col("_schema_json")))
     )

@@ -8,13 +8,15 @@ shared checkpoint root.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import frames as FR
 from tickwise.operators import records as RC
 from tickwise.schemas import DECIMAL_FIELDS, LOADED_COLUMNS, WIRE_FIELDS, WRITER_SCHEMA_ID
-from tickwise.functions.avro import encode_wire
+from tickwise.functions.avro import with_encoded_value
+from tickwise.functions.parallel import spread_for_cpu
 from tickwise.session import configure, new_work_dir
 from tickwise.sources import ticktable
 from tickwise.sources.feed import read_frames
@@ -37,16 +39,23 @@ def publish_feed_job(frames: DataFrame, topic_path: str, quarantine_path: str, p
                      products=None, kafka_options: dict | None = None) -> DataFrame:
     """Validate frames, quarantine rejects, and publish subscribed frames as topic records.
 
-    Returns the published records with their frame ids (before partition assignment).
+    Frames are parsed once: the classified frames are kept for both outputs. Returns the
+    published records as stored, with the id of the frame each came from.
     """
-    classified = FR.classify_frames(frames)
-    rejects = classified.where(F.col("reject_reason").isNotNull()).select(
-        "frame_id", F.col("value").alias("text"), "reject_reason"
-    )
-    rejects.write.mode("append").parquet(quarantine_path)
-    records = FR.publish_records(frames) if products is None else FR.publish_records(frames, list(products))
-    write_topic_to(records, topic_path, partitions, kafka_options=kafka_options)
-    return records
+    classified = FR.classify_frames(frames).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejects = classified.where(F.col("reject_reason").isNotNull()).select(
+            "frame_id", F.col("value").alias("text"), "reject_reason"
+        )
+        rejects.write.mode("append").parquet(quarantine_path)
+        chosen = FR.SUBSCRIBED_PRODUCTS if products is None else list(products)
+        records = FR.encode_classified(classified, chosen)
+        stored = write_topic_to(records, topic_path, partitions, kafka_options=kafka_options, lineage=("frame_id",))
+    finally:
+        classified.unpersist()
+    if kafka_options:
+        return records
+    return stored.select("frame_id", "key", "value", "topic")
 
 
 def publish_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,8 +224,8 @@ def wire_from_stored(ticks: DataFrame) -> DataFrame:
 
 def encode_ticks_frame(ticks: DataFrame, schema_id: int = WRITER_SCHEMA_ID) -> DataFrame:
     """Topic key and framed Avro value of each stored tick."""
-    wire = wire_from_stored(ticks)
-    return wire.select(F.encode("product_id", "UTF-8").alias("key"), encode_wire(schema_id).alias("value"))
+    wire = wire_from_stored(spread_for_cpu(ticks))
+    return with_encoded_value(wire, schema_id).select(F.encode("product_id", "UTF-8").alias("key"), "value")
 
 
 def encode_ticks(spark, tables_dir):

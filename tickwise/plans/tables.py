@@ -6,6 +6,7 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -89,7 +90,7 @@ def merge_topic_job(spark: SparkSession, records: DataFrame, registry: DataFrame
     same topic finds nothing new and changes nothing.
     """
     batch = _consume(records, progress_path, group_id)
-    typed = RC.typed_records(batch, registry)
+    typed = RC.typed_records(batch, registry).persist(StorageLevel.MEMORY_AND_DISK)
     RC.rejected_records(typed).write.mode("append").parquet(quarantine_path)
     ok = typed.where(F.col("reject_reason").isNull()).select(*TICK_COLUMNS, "day", "timestamp", "partition", "offset")
     keyed = ok.where(F.col("sequence").isNotNull())
@@ -100,7 +101,10 @@ def merge_topic_job(spark: SparkSession, records: DataFrame, registry: DataFrame
     inserts = new.select(*TICK_COLUMNS, "day").unionByName(
         ok.where(F.col("sequence").isNull()).select(*TICK_COLUMNS, "day")
     )
-    ticktable.append_ticks(spark, name, inserts)
+    try:
+        ticktable.append_ticks(spark, name, inserts)
+    finally:
+        typed.unpersist()
     _commit(batch, progress_path, group_id)
 
 

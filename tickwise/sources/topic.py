@@ -69,18 +69,20 @@ def assign_offsets(records: DataFrame, base: DataFrame | None = None) -> DataFra
 
 
 def write_topic(records: DataFrame, path: str, partitions: int = 12, topic: str = TOPIC,
-                kafka_options: dict | None = None) -> DataFrame:
+                kafka_options: dict | None = None, lineage: tuple[str, ...] = ()) -> DataFrame:
     """Publish ``key``/``value`` records to ``topic``.
 
     With ``kafka_options`` (``kafka.bootstrap.servers`` and, for an authenticated broker,
     ``kafka.security.protocol``, ``kafka.sasl.mechanism`` and ``kafka.sasl.jaas.config``),
     records go to Kafka, whose producer picks the partition from the key. Otherwise they
     are appended to the Parquet topic at ``path`` with key-hashed partitions, dense
-    offsets per partition and an append timestamp. Returns the records as stored.
+    offsets per partition and an append timestamp; ``lineage`` columns (such as the
+    source frame id) are stored beside them, as record headers would be. Returns the
+    records as stored.
     """
-    out = records.select("key", "value")
+    out = records.select("key", "value", *lineage)
     if kafka_options:
-        out.withColumn("topic", F.lit(topic)).write.format("kafka").options(**kafka_options).save()
+        out.select("key", "value", F.lit(topic).alias("topic")).write.format("kafka").options(**kafka_options).save()
         return out
     spark = records.sparkSession
     try:
@@ -94,7 +96,7 @@ def write_topic(records: DataFrame, path: str, partitions: int = 12, topic: str
     try:
         stamped = assign_offsets(keyed, base).select(
             "key", "value", F.lit(topic).alias("topic"), "partition", "offset",
-            F.current_timestamp().alias("timestamp"),
+            F.current_timestamp().alias("timestamp"), *lineage,
         )
         stamped.write.mode("append").parquet(path)
     finally:
