@@ -47,3 +47,21 @@ def test_feed_landing_copies_frames(spark):
     got = PI.read_feed(spark, data_dir("odd"))
     want = spark.read.parquet(os.path.join(data_dir("odd"), "feed_frames.parquet"))
     assert same_rows(spark_rows(got), spark_rows(want.select("frame_id", "received_at", "value")))
+
+
+def test_stream_dedupe_matches_batch_dedupe_keys(spark):
+    from tickwise.operators import quality
+    from tickwise.schemas import TICK_COLUMNS
+    from tickwise.session import new_work_dir
+    from tickwise.streaming import analytics as SA
+    from tickwise.streaming.sources import stream_ticks
+
+    base = data_dir("odd")
+    work = new_work_dir(spark, "dedupe_stream")
+    q = SA.run_update(SA.dedupe_stream(stream_ticks(spark, base)), f"{work}/out", f"{work}/ck", mode="append")
+    q.awaitTermination()
+    from tickwise.streaming.sinks import read_changelog
+    got = read_changelog(spark, f"{work}/out", read_ticks(spark, base).schema).select(*TICK_COLUMNS)
+    want = quality.dedupe_ticks(read_ticks(spark, base))
+    assert got.count() == want.count()
+    assert same_rows(spark_rows(got.select("product_id", "sequence")), spark_rows(want.select("product_id", "sequence")))

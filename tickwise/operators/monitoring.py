@@ -9,6 +9,7 @@ from tickwise.functions.avro import header_schema_id
 from tickwise.functions.joins import join_small
 from tickwise.functions.timeexpr import utc_day
 from tickwise.operators.records import typed_records
+from tickwise.sources.topic import commit_order_key
 
 # Size units of the readable footprint, in steps of 1024.
 SIZE_UNITS = ("kB", "MB", "GB", "TB")
@@ -63,7 +64,7 @@ def consumer_lag(records: DataFrame, offsets: DataFrame) -> DataFrame:
     """Per consumer group and partition: end offset, committed position and the lag."""
     ends = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
     positions = offsets.groupBy("group_id", "topic", "partition").agg(
-        F.max_by("committed_offset", F.struct("committed_at", "committed_offset")).alias("committed_offset")
+        F.max_by("committed_offset", commit_order_key()).alias("committed_offset")
     )
     return join_small(positions, ends, ["topic", "partition"], "left").select(
         "group_id", "partition", "end_offset", "committed_offset",

@@ -20,9 +20,10 @@ DECODED_FIELDS = WIRE_NAMES + EXTRA_WIRE_FIELDS
 def with_writer_schema(records: DataFrame, registry: DataFrame) -> DataFrame:
     """Add ``schema_id`` from the header and ``_schema_json`` of that id, NULL if unregistered.
 
-    The registry holds a handful of schema versions; it is broadcast after a size check.
+    The registry holds one row per schema id and a handful of versions; it is
+    broadcast after a size check.
     """
-    schemas = registry.select("schema_id", F.col("schema_json").alias("_schema_json")).dropDuplicates(["schema_id"])
+    schemas = registry.select("schema_id", F.col("schema_json").alias("_schema_json"))
     with_id = records.withColumn("schema_id", header_schema_id(F.col("value")))
     return join_small(with_id, schemas, "schema_id", "left")
 

@@ -45,9 +45,9 @@ def latest_by_product(ticks: DataFrame) -> DataFrame:
     input partition before the shuffle.
     """
     key = tick_order_key()
-    return ticks.groupBy("product_id").agg(
-        F.max_by(F.struct("price", "time"), key).alias("_latest")
-    ).select("product_id", F.col("_latest.price").alias("price"), F.col("_latest.time").alias("time"))
+    # The newest row's time is the greatest time, since time leads the order key; both
+    # aggregates keep fixed-width buffers, so the plan stays a hash aggregate.
+    return ticks.groupBy("product_id").agg(F.max_by("price", key).alias("price"), F.max("time").alias("time"))
 
 
 def latest_price(ticks: DataFrame, products: Iterable[str] = GAUGE_PRODUCTS) -> DataFrame:

@@ -124,3 +124,15 @@ def cluster_days(spark: SparkSession, name: str, days: Iterable[dt.date], new_ro
             f"SET LOCATION '{new_root}/day={day.isoformat()}'"
         )
     spark.catalog.refreshTable(name)
+
+
+def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict | None = None,
+                batch_size: int = 100) -> None:
+    """Append typed ticks to a relational table through Spark's JDBC writer.
+
+    Each task inserts its rows in batches of ``batch_size`` and commits per partition,
+    so a failed job can leave some partitions written: replay with a key-aware target.
+    """
+    rows.select(*TICK_COLUMNS).write.option("batchsize", batch_size).jdbc(
+        url, table, mode="append", properties=properties or {}
+    )

@@ -11,6 +11,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.functions.joins import join_small
+from tickwise.functions.ordering import tick_order_key
 from tickwise.schemas import TOPIC
 
 
@@ -20,10 +22,15 @@ def latest_commits(offsets: DataFrame, group_id: str) -> DataFrame:
     return (
         offsets.where(F.col("group_id") == group_id)
         .groupBy("topic", "partition")
-        .agg(F.max_by("committed_offset", F.struct("committed_at", "committed_offset")).alias("position"))
+        .agg(F.max_by("committed_offset", commit_order_key()).alias("position"))
     )
 
 
+def commit_order_key():
+    """One fixed-width key ordering commits by (committed_at, committed_offset)."""
+    return tick_order_key("committed_at", "committed_offset")
+
+
 def read_topic(records: DataFrame, offsets: DataFrame, group_id: str = "tick-loader") -> DataFrame:
     """Records at or after the group's committed position; all records of partitions
     without a commit. NULL values are returned too.
@@ -31,8 +38,6 @@ def read_topic(records: DataFrame, offsets: DataFrame, group_id: str = "tick-loa
     The position table has one row per partition and joins without shuffling the records
     when small.
     """
-    from tickwise.functions.joins import join_small
-
     pos = latest_commits(offsets, group_id)
     joined = join_small(records, pos, ["topic", "partition"], "left")
     return joined.where(F.col("position").isNull() | (F.col("offset") >= F.col("position"))).select(

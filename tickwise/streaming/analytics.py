@@ -89,9 +89,7 @@ def cross_rate_stream(ticks: DataFrame, numerator: str = "ETH-USD", denominator:
 def gauges_stream(ticks: DataFrame, products: Iterable[str]) -> DataFrame:
     """Newest price and time per gauge product by (time, sequence)."""
     rows = filter_products(ticks, list(products)).withColumn("_k", tick_order_key())
-    return rows.groupBy("product_id").agg(
-        F.max_by(F.struct("price", "time"), "_k").alias("_latest"), F.max("_k").alias("_key")
-    ).select("product_id", F.col("_latest.price").alias("price"), F.col("_latest.time").alias("time"), "_key")
+    return rows.groupBy("product_id").agg(F.max_by("price", "_k").alias("price"), F.max("time").alias("time"))
 
 
 def latest_quotes_writer(snapshot_path: str, checkpoint: str, n: int = 20):
@@ -142,3 +140,18 @@ def gauge_band_writer(thresholds: DataFrame, gauge_path: str, checkpoint: str):
 def series_rows(ticks: DataFrame) -> DataFrame:
     """Ticks as chart rows; the trailing-hour window is applied when the series is read."""
     return ticks.select("time", "sequence", F.col("product_id").alias("metric"), F.col("price").alias("value"))
+
+
+def dedupe_stream(ticks: DataFrame, watermark: str = "4 hours") -> DataFrame:
+    """Drop redelivered ticks from a stream, one row per (product_id, sequence).
+
+    A key's state lives until the watermark passes its first copy by ``watermark``, so
+    state stays bounded; a copy arriving later than that is kept. Rows without a
+    sequence number pass through unchanged.
+    """
+    keyed = (
+        ticks.where(F.col("sequence").isNotNull())
+        .withWatermark("time", watermark)
+        .dropDuplicatesWithinWatermark(["product_id", "sequence"])
+    )
+    return keyed.unionByName(ticks.where(F.col("sequence").isNull()))

@@ -87,7 +87,7 @@ def dashboard_stream_queries(spark: SparkSession, ticks_folder: str, thresholds:
     """Start the two dashboard streams: gauge values with bands, and chart rows."""
     trigger = trigger or DASHBOARD_TRIGGER
     ticks = stream_ticks(spark, ticks_folder, glob)
-    gauges = SA.gauges_stream(ticks, products).drop("_key")
+    gauges = SA.gauges_stream(ticks, products)
     q1 = (
         gauges.writeStream.outputMode("update")
         .foreachBatch(SA.gauge_band_writer(thresholds, f"{work}/gauges", f"{work}/checkpoint_gauges"))
