@@ -56,7 +56,7 @@ def spark_rows(df) -> list[tuple]:
 
 
 def duck_rows(con, sql: str, columns) -> list[tuple]:
-    return rows_of_arrow(con.execute(sql).to_arrow_table(), columns)
+    return rows_of_arrow(con.sql(sql).to_arrow_table(), columns)
 
 
 def _key(row):

@@ -86,9 +86,17 @@ def cross_rate_stream(ticks: DataFrame, numerator: str = "ETH-USD", denominator:
     return A.cross_rate(legs, numerator, denominator, None, None)
 
 
-def gauges_stream(ticks: DataFrame, products: Iterable[str]) -> DataFrame:
-    """Newest price and time per gauge product by (time, sequence)."""
-    rows = filter_products(ticks, list(products)).withColumn("_k", tick_order_key())
+def gauges_stream(ticks: DataFrame, products) -> DataFrame:
+    """Newest price and time per gauge product by (time, sequence).
+
+    ``products`` is a list of ids or a small DataFrame with a ``product_id`` column (such
+    as the thresholds table), joined to the stream after a size check.
+    """
+    if isinstance(products, DataFrame):
+        rows = join_small(ticks, products.select("product_id").distinct(), "product_id", "left_semi")
+    else:
+        rows = filter_products(ticks, list(products))
+    rows = rows.withColumn("_k", tick_order_key())
     return rows.groupBy("product_id").agg(F.max_by("price", "_k").alias("price"), F.max("time").alias("time"))
 
 

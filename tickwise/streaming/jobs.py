@@ -104,14 +104,12 @@ def stream_dashboard(spark, tables_dir):
     work = new_work_dir(spark, "stream_dashboard")
     thresholds = read_table(spark, tables_dir, "gauge_thresholds")
     products = thresholds.select("product_id").distinct()
-    q1, q2 = dashboard_stream_queries(spark, tables_dir, thresholds, work,
-                                      GAUGE_PRODUCTS, trigger=SA.DRAIN)
+    q1, q2 = dashboard_stream_queries(spark, tables_dir, thresholds, work, products, trigger=SA.DRAIN)
     _drain(q1)
     _drain(q2)
     schema = "product_id string, price decimal(20,8), time timestamp, band string"
     changelog = read_changelog(spark, f"{work}/gauges", spark.createDataFrame([], schema).schema)
-    current = SA.latest_per_key(changelog, ["product_id"])
-    return current.join(products, "product_id", "left_semi").select("product_id", "price", "time", "band")
+    return SA.latest_per_key(changelog, ["product_id"]).select("product_id", "price", "time", "band")
 
 
 def dashboard_series(spark: SparkSession, work: str, as_of=None) -> DataFrame:
