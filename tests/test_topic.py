@@ -31,7 +31,7 @@ def test_known_bytes(spark):
 def test_long_round_trip(spark, n):
     from tests.brute import _varint
     from tickwise.functions.avro import zigzag_varint
-    raw = spark.createDataFrame([(n,)], "n bigint").select(zigzag_varint(F.col("n"))).first()[0]
+    raw = spark.createDataFrame([(n,)], "n bigint").select(zigzag_varint("n")).first()[0]
     assert _varint(bytes(raw), 0) == (n, len(raw))
 
 

@@ -27,68 +27,68 @@ from tickwise.schemas import EXTRA_WIRE_FIELDS, LONG_WIRE_FIELDS, WIRE_FIELDS, W
 MAGIC_BYTE = 0
 
 
-def _hex_byte(c: Column) -> Column:
-    return F.lpad(F.hex(c), 2, "0")
+def _zigzag_sql(x: str) -> str:
+    return f"(shiftleft(CAST({x} AS BIGINT), 1) ^ shiftright(CAST({x} AS BIGINT), 63))"
 
 
-def zigzag(n: Column) -> Column:
-    """Zigzag form of a signed long: small magnitudes become small unsigned values."""
-    return F.shiftleft(n.cast("bigint"), 1).bitwiseXOR(F.shiftright(n.cast("bigint"), 63))
+def _varint_sql(z: str, max_bytes: int = 10) -> str:
+    """SQL for the base-128 varint bytes of the unsigned 64-bit value ``z``.
 
-
-def varint(z: Column, max_bytes: int = 10) -> Column:
-    """Base-128 varint bytes of the unsigned 64-bit value ``z``.
-
-    Built from bit arithmetic only: each output byte is a 7-bit group with a
-    continuation bit; up to eight bytes are packed big-endian into one long, the rest
-    into a second, and the hex text of the packed longs is cut to the byte count.
-    ``z`` should be a plain column: it is referenced once per byte.
+    Bit arithmetic only: each output byte is a 7-bit group with a continuation bit; up
+    to eight bytes are packed big-endian into one long, the rest into a second, and the
+    hex text of the packed longs is cut to the byte count and turned into bytes.
     """
-    def byte(i: int) -> Column:
-        group = F.shiftrightunsigned(z, 7 * i).bitwiseAND(F.lit(127))
+    def byte(i: int) -> str:
+        group = f"(shiftrightunsigned({z}, {7 * i}) & 127)"
         if 7 * (i + 1) >= 64:
             return group
-        more = F.shiftrightunsigned(z, 7 * (i + 1)) != 0
-        return F.when(more, group.bitwiseOR(F.lit(128))).otherwise(group)
-
-    def packed(indices) -> Column:
-        word = F.lit(0).cast("bigint")
-        for slot, i in enumerate(indices):
-            word = word.bitwiseOR(F.shiftleft(byte(i).cast("bigint"), 56 - 8 * slot))
-        return F.lpad(F.hex(word), 16, "0")
-
-    count = F.lit(1)
-    for i in range(1, max_bytes):
-        count = count + F.when(F.shiftrightunsigned(z, 7 * i) != 0, F.lit(1)).otherwise(F.lit(0))
+        return f"IF(shiftrightunsigned({z}, {7 * (i + 1)}) != 0, {group} | 128, {group})"
+
+    def packed(indices) -> str:
+        terms = " | ".join(f"shiftleft(CAST({byte(i)} AS BIGINT), {56 - 8 * slot})" for slot, i in enumerate(indices))
+        return f"lpad(hex({terms}), 16, '0')"
+
+    count = " + ".join(["1"] + [f"IF(shiftrightunsigned({z}, {7 * i}) != 0, 1, 0)" for i in range(1, max_bytes)])
     text = packed(range(min(8, max_bytes)))
     if max_bytes > 8:
-        text = F.concat(text, packed(range(8, max_bytes)))
-    return F.unhex(F.substring(text, 1, count * 2))
+        text = f"concat({text}, {packed(range(8, max_bytes))})"
+    return f"unhex(substring({text}, 1, ({count}) * 2))"
 
 
-def zigzag_varint(n: Column, max_bytes: int = 10) -> Column:
-    """Avro ``long`` encoding of ``n``: zigzag, then base-128 varint, as binary."""
-    return varint(zigzag(n), max_bytes)
+def zigzag_varint(column: str, max_bytes: int = 10) -> Column:
+    """Avro ``long`` encoding (zigzag, then base-128 varint) of the named long column."""
+    return F.expr(_varint_sql(_zigzag_sql(f"`{column}`"), max_bytes))
 
 
-def _string_bytes(s: Column) -> Column:
-    # octet_length of a string is its UTF-8 byte count, so the text is encoded only once.
-    return F.concat(zigzag_varint(F.octet_length(s), 5), F.encode(s, "UTF-8"))
+def _inner(avro_type) -> str:
+    return avro_type[1] if isinstance(avro_type, tuple) else avro_type
 
 
-def _field_bytes(value: Column, avro_type) -> Column:
+def _field_sql(name: str, avro_type, z: str) -> str:
+    """SQL for one field's Avro bytes, given SQL ``z`` for its zigzag long or length."""
+    col = f"`{name}`"
+    if _inner(avro_type) == "long":
+        body = _varint_sql(z)
+    else:
+        body = f"concat({_varint_sql(z, 5)}, encode({col}, 'UTF-8'))"
     if isinstance(avro_type, tuple):
-        inner = avro_type[1]
-        encoded = _field_bytes(value, inner)
-        return F.when(value.isNull(), F.unhex(F.lit("00"))).otherwise(F.concat(F.unhex(F.lit("02")), encoded))
-    if avro_type == "long":
-        return zigzag_varint(value)
-    return _string_bytes(value)
+        return f"IF({col} IS NULL, X'00', concat(X'02', {body}))"
+    return body
+
+
+def _zigzag_input_sql(name: str, avro_type) -> str:
+    col = f"`{name}`"
+    # octet_length of a string is its UTF-8 byte count.
+    return _zigzag_sql(col if _inner(avro_type) == "long" else f"octet_length({col})")
 
 
 def schema_header(schema_id: int) -> Column:
     """Byte 0 followed by the schema id as four big-endian bytes."""
-    return F.unhex(F.lit(f"{MAGIC_BYTE:02x}{schema_id & 0xFFFFFFFF:08x}"))
+    return F.expr(_header_sql(schema_id))
+
+
+def _header_sql(schema_id: int) -> str:
+    return f"X'{MAGIC_BYTE:02X}{schema_id & 0xFFFFFFFF:08X}'"
 
 
 def encode_wire(schema_id: int, fields: Sequence = WIRE_FIELDS) -> Column:
@@ -97,43 +97,33 @@ def encode_wire(schema_id: int, fields: Sequence = WIRE_FIELDS) -> Column:
     One expression for the whole record; for many fields prefer ``with_encoded_value``,
     which keeps each generated method small.
     """
-    return F.concat(schema_header(schema_id), *[_field_bytes(F.col(name), t) for name, t in fields])
+    parts = [_field_sql(n, t, _zigzag_input_sql(n, t)) for n, t in fields]
+    return F.expr(f"concat({_header_sql(schema_id)}, {', '.join(parts)})")
 
 
 # Fields encoded per projection step; keeps each generated method well under the JVM limit.
 _FIELDS_PER_STEP = 5
 
 
-def _zigzag_input(name: str, avro_type) -> Column:
-    inner = avro_type[1] if isinstance(avro_type, tuple) else avro_type
-    return zigzag(F.col(name) if inner == "long" else F.octet_length(F.col(name)))
-
-
-def _field_bytes_from(name: str, avro_type, z: Column) -> Column:
-    inner = avro_type[1] if isinstance(avro_type, tuple) else avro_type
-    body = varint(z) if inner == "long" else F.concat(varint(z, 5), F.encode(F.col(name), "UTF-8"))
-    if isinstance(avro_type, tuple):
-        return F.when(F.col(name).isNull(), F.unhex(F.lit("00"))).otherwise(F.concat(F.unhex(F.lit("02")), body))
-    return body
-
-
 def with_encoded_value(df: DataFrame, schema_id: int, out: str = "value", fields: Sequence = WIRE_FIELDS) -> DataFrame:
     """Add ``out``: the framed Avro value of each row's wire columns.
 
     First the zigzag form of every long and string length is computed as a column;
-    then the field bytes are built a few fields per projection. Each step sits behind
-    a one-row generator, so Catalyst neither repeats the zigzag arithmetic in every
-    byte nor merges the steps into one oversized generated method.
+    then the field bytes are built a few fields per projection. Each step sits behind a
+    one-row generator, so Catalyst neither repeats the zigzag arithmetic in every byte
+    nor merges the steps into one oversized generated method. Expressions are passed as
+    SQL text, one call per step.
     """
     from tickwise.functions.parsing import evaluate_once
 
     zs = {name: f"_avro_z_{i}" for i, (name, _) in enumerate(fields)}
-    df = evaluate_once(df.select("*", *[_zigzag_input(n, t).alias(zs[n]) for n, t in fields]))
+    df = evaluate_once(df.select("*", *[F.expr(_zigzag_input_sql(n, t)).alias(zs[n]) for n, t in fields]))
     parts = []
     for k in range(0, len(fields), _FIELDS_PER_STEP):
         name = f"_avro_part{k}"
         chunk = fields[k:k + _FIELDS_PER_STEP]
-        df = evaluate_once(df.withColumn(name, F.concat(*[_field_bytes_from(n, t, F.col(zs[n])) for n, t in chunk])))
+        sql = f"concat({', '.join(_field_sql(n, t, zs[n]) for n, t in chunk)})"
+        df = evaluate_once(df.withColumn(name, F.expr(sql)))
         parts.append(name)
     value = F.concat(schema_header(schema_id), *[F.col(p) for p in parts])
     return df.withColumn(out, value).drop(*parts, *zs.values())
