@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Reference tables (thresholds, schema registry) are far below this; beyond it the
+# Lookup tables (thresholds, schema registry) are far below this; beyond it the
 # join falls back to a shuffle join rather than broadcasting a large side.
 DEFAULT_BROADCAST_ROWS = 100_000
 

@@ -1,4 +1,4 @@
-"""Time expressions: the reference instant of trailing queries and bucket arithmetic."""
+"""Time expressions: the as_of instant of trailing queries and bucket arithmetic."""
 
 from __future__ import annotations
 

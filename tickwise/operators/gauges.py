@@ -15,10 +15,10 @@ from tickwise.schemas import GAUGE_PRODUCTS
 
 def gauge_bands(ticks: DataFrame, thresholds: DataFrame) -> DataFrame:
     """One row per product of ``thresholds`` present in ``ticks``: newest price, time, band."""
-    bands = band_table(thresholds)
-    rows = join_small(ticks, bands.select("product_id"), "product_id", "left_semi")
-    latest = latest_by_product(rows)
-    return join_small(latest, bands, "product_id", "left").select(
+    # The newest row of every product is one hash aggregation over the scan; the inner
+    # join then keeps the products that have bands, with one size check.
+    latest = latest_by_product(ticks)
+    return join_small(latest, band_table(thresholds), "product_id", "inner").select(
         "product_id", "price", "time", band_of(F.col("price"), F.col("_bands")).alias("band")
     )
 

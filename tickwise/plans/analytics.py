@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators import analytics as A
 from tickwise.operators import approx, filters, gauges, quality, series, topk
-from tickwise.plans.reference import AS_OF_SQL, HOUR_US, MINUTE_US, TICK_COLUMNS_SQL, bucket_sql, utc_day_sql
+from tickwise.plans.sqlparts import AS_OF_SQL, HOUR_US, MINUTE_US, TICK_COLUMNS_SQL, bucket_sql, utc_day_sql
 from tickwise.session import configure, new_work_dir
 from tickwise.sources.tables import newest_time, read_table, read_ticks
 
@@ -180,7 +180,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard_refresh_job(ticks, read_table(spark, tables_dir, "gauge_thresholds"), serving, newest_time(ticks))
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ equivalent SQL (DuckDB)
 # Each constant states in plain SQL what the job of the same name returns.
 
 _MIN = bucket_sql("time", MINUTE_US)

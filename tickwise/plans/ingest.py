@@ -234,7 +234,7 @@ def encode_ticks(spark, tables_dir):
 
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ equivalent SQL (DuckDB)
 
 READ_TOPIC_SQL = """
 WITH pos AS (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators import monitoring as M
-from tickwise.plans.reference import MINUTE_US, bucket_sql, utc_day_sql
+from tickwise.plans.sqlparts import MINUTE_US, bucket_sql, utc_day_sql
 from tickwise.session import configure
 from tickwise.sources.tables import read_table, table_path
 
@@ -52,7 +52,7 @@ def ingest_delay_quantiles(spark, tables_dir):
     return M.ingest_delay_quantiles(*_topic(spark, tables_dir))
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ equivalent SQL (DuckDB)
 
 TOPIC_THROUGHPUT_SQL = f"""
 SELECT {bucket_sql('timestamp', MINUTE_US)} AS window_start, partition, count(*) AS messages,

@@ -1,10 +1,10 @@
-"""Pieces shared by the DuckDB reference SQL of the jobs (over tables named as inputs)."""
+"""Pieces shared by the equivalent DuckDB SQL of the jobs (over tables named as inputs)."""
 
 TICK_COLUMNS_SQL = (
     "time, product_id, type, sequence, price, open_24h, volume_24h, low_24h, high_24h, "
     "volume_30d, best_bid, best_ask, side, trade_id, last_size"
 )
-# The newest stored event time: the reference instant of the replay jobs.
+# The newest stored event time: the as_of instant of the replay jobs.
 AS_OF_SQL = "(SELECT max(time) FROM ticks)"
 
 

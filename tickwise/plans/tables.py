@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.timeexpr import as_of_column, interval, utc_day
 from tickwise.operators import records as RC
-from tickwise.plans.reference import AS_OF_SQL, TICK_COLUMNS_SQL, utc_day_sql
+from tickwise.plans.sqlparts import AS_OF_SQL, TICK_COLUMNS_SQL, utc_day_sql
 from tickwise.session import configure, new_work_dir
 from tickwise.sources import ticktable
 from tickwise.sources.tables import newest_time, read_table, read_ticks
@@ -186,7 +186,7 @@ def reload_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(name).select(*TICK_COLUMNS)
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ equivalent SQL (DuckDB)
 
 _DAY = utc_day_sql("time")
 _KEPT = f"{_DAY} >= CAST(timezone('UTC', {AS_OF_SQL} - INTERVAL 3 DAY) AS DATE)"
