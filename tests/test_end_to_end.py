@@ -29,3 +29,14 @@ def test_publish_then_load_equals_backfill(spark):
     quarantined = spark.read.parquet(f"{work}/quarantine").count()
     valid = FR.valid_frames(frames).count()
     assert quarantined + valid == frames.count()
+
+
+def test_publish_reports_every_send(spark):
+    configure(spark)
+    base = data_dir("sf0.001")
+    frames = read_frames(spark, f"{base}/feed_frames.parquet")
+    work = new_work_dir(spark, "publish_report")
+    publish_feed_job(frames, f"{work}/topic", f"{work}/q", report_path=f"{work}/report")
+    report = spark.read.parquet(f"{work}/report").collect()
+    assert sum(r.sent for r in report) == FR.publish_records(frames).count()
+    assert all(r.failed == 0 and r.delivered == r.sent for r in report)

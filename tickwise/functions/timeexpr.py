@@ -7,9 +7,6 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-AsOf = "str | dt.datetime | Column | None"
-
-
 def as_of_column(as_of: str | dt.datetime | Column | None) -> Column:
     """``as_of`` as a timestamp column; ``None`` means the current time."""
     if as_of is None:

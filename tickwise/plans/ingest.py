@@ -21,6 +21,7 @@ from tickwise.session import configure, new_work_dir
 from tickwise.sources import ticktable
 from tickwise.sources.feed import read_frames
 from tickwise.sources.tables import read_table, read_ticks, table_path
+from tickwise.sources.topic import delivery_report
 from tickwise.sources.topic import read_topic as read_topic_from
 from tickwise.sources.topic import write_topic as write_topic_to
 
@@ -36,11 +37,13 @@ def _table_name(prefix: str) -> str:
 # ----------------------------------------------------------------- feed -> topic
 
 def publish_feed_job(frames: DataFrame, topic_path: str, quarantine_path: str, partitions: int = 12,
-                     products=None, kafka_options: dict | None = None) -> DataFrame:
+                     products=None, kafka_options: dict | None = None,
+                     report_path: str | None = None) -> DataFrame:
     """Validate frames, quarantine rejects, and publish subscribed frames as topic records.
 
-    Frames are parsed once: the classified frames are kept for both outputs. Returns the
-    published records as stored, with the id of the frame each came from.
+    Frames are parsed once: the classified frames are kept for both outputs. With
+    ``report_path``, a per-key account of sent, delivered and failed records is written.
+    Returns the published records as stored, with the id of the frame each came from.
     """
     classified = FR.classify_frames(frames).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -51,6 +54,8 @@ def publish_feed_job(frames: DataFrame, topic_path: str, quarantine_path: str, p
         chosen = FR.SUBSCRIBED_PRODUCTS if products is None else list(products)
         records = FR.encode_classified(classified, chosen)
         stored = write_topic_to(records, topic_path, partitions, kafka_options=kafka_options, lineage=("frame_id",))
+        if report_path and not kafka_options:
+            delivery_report(records, stored).write.mode("overwrite").parquet(report_path)
     finally:
         classified.unpersist()
     if kafka_options:
@@ -62,7 +67,7 @@ def publish_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     work = new_work_dir(spark, "publish_feed")
     frames = read_frames(spark, table_path(tables_dir, "feed_frames"))
-    return publish_feed_job(frames, f"{work}/topic", f"{work}/quarantine")
+    return publish_feed_job(frames, f"{work}/topic", f"{work}/quarantine", report_path=f"{work}/deliveries")
 
 
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

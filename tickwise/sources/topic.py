@@ -109,10 +109,15 @@ def write_topic(records: DataFrame, path: str, partitions: int = 12, topic: str
     return spark.read.parquet(path)
 
 
-def delivery_report(requested: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per key: records sent and records stored, the producer's delivered/failed account."""
-    sent = requested.groupBy(F.col("key").cast("string").alias("key")).agg(F.count(F.lit(1)).alias("sent"))
-    got = stored.groupBy(F.col("key").cast("string").alias("key")).agg(F.count(F.lit(1)).alias("delivered"))
+def delivery_report(requested: DataFrame, stored: DataFrame, match: str = "frame_id") -> DataFrame:
+    """Per key: records sent, delivered (found in the topic by ``match``) and failed.
+
+    This is the producer's delivery account for one publish run.
+    """
+    found = stored.select(match).distinct()
+    delivered = requested.join(found, match, "left_semi")
+    sent = requested.groupBy(F.decode("key", "UTF-8").alias("key")).agg(F.count(F.lit(1)).alias("sent"))
+    got = delivered.groupBy(F.decode("key", "UTF-8").alias("key")).agg(F.count(F.lit(1)).alias("delivered"))
     return sent.join(got, "key", "full").select(
         "key", F.coalesce("sent", F.lit(0)).alias("sent"), F.coalesce("delivered", F.lit(0)).alias("delivered"),
         (F.coalesce("sent", F.lit(0)) - F.coalesce("delivered", F.lit(0))).alias("failed"),
