@@ -10,6 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickwise.functions.joins import join_small
 from tickwise.functions.timeexpr import as_of_column, interval, utc_day
 from tickwise.operators import records as RC
 from tickwise.plans.sqlparts import AS_OF_SQL, TICK_COLUMNS_SQL, utc_day_sql
@@ -96,8 +97,13 @@ def merge_topic_job(spark: SparkSession, records: DataFrame, registry: DataFrame
     keyed = ok.where(F.col("sequence").isNotNull())
     first = Window.partitionBy("product_id", "sequence").orderBy("timestamp", "partition", "offset")
     earliest = keyed.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1)
-    known = spark.table(name).where(F.col("sequence").isNotNull()).select("product_id", "sequence")
-    new = earliest.join(known, ["product_id", "sequence"], "left_anti")
+    # Only stored keys that occur in the batch can block an insert: filter the table's
+    # two key columns by the batch's keys first (broadcast when the batch is small), so
+    # the whole table's keys are never shuffled for one batch.
+    batch_keys = earliest.select("product_id", "sequence")
+    stored_keys = spark.table(name).where(F.col("sequence").isNotNull()).select("product_id", "sequence")
+    known = join_small(stored_keys, batch_keys, ["product_id", "sequence"], "left_semi")
+    new = earliest.join(known.distinct(), ["product_id", "sequence"], "left_anti")
     inserts = new.select(*TICK_COLUMNS, "day").unionByName(
         ok.where(F.col("sequence").isNull()).select(*TICK_COLUMNS, "day")
     )
