@@ -52,9 +52,14 @@ def apply_retention_job(spark: SparkSession, name: str, keep: str | None, as_of=
 
 
 def cluster_job(spark: SparkSession, name: str, work: str, before: dt.date | None = None) -> list[dt.date]:
-    """Compact closed days (all days before ``before``, default all) by product and time."""
-    days = [d for d in ticktable.partition_days(spark, name) if before is None or d < before]
-    ticktable.cluster_days(spark, name, days, f"{work}/clustered-{uuid.uuid4().hex[:8]}")
+    """Compact closed days (all days before ``before``, default all) by product and time.
+
+    Days already compacted are skipped, so each day is rewritten once however often the
+    job runs. Returns the days rewritten.
+    """
+    closed = [d for d in ticktable.partition_days(spark, name) if before is None or d < before]
+    days = ticktable.unclustered_days(spark, name, closed)
+    ticktable.cluster_days(spark, name, days, f"{work}/{ticktable.CLUSTERED_PREFIX}{uuid.uuid4().hex[:8]}")
     return days
 
 

@@ -106,6 +106,24 @@ def drop_days_before(spark: SparkSession, name: str, cutoff: dt.date) -> list[dt
     return expired
 
 
+# Folder-name prefix of compacted day copies; a day stored under it is already clustered.
+CLUSTERED_PREFIX = "clustered-"
+
+
+def partition_location(spark: SparkSession, name: str, day: dt.date) -> str:
+    """Storage location the catalog holds for one day partition (metadata only)."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name} PARTITION (day = DATE'{day.isoformat()}')").collect()
+    for row in rows:
+        if row[0] == "Location":
+            return row[1]
+    return ""
+
+
+def unclustered_days(spark: SparkSession, name: str, days: Iterable[dt.date]) -> list[dt.date]:
+    """The listed days whose data is not yet a compacted copy."""
+    return [d for d in days if f"/{CLUSTERED_PREFIX}" not in partition_location(spark, name, d)]
+
+
 def cluster_days(spark: SparkSession, name: str, days: Iterable[dt.date], new_root: str) -> None:
     """Rewrite the listed days sorted by product and time, then switch each day to its copy.
 
