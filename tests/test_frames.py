@@ -35,6 +35,10 @@ CASES = [
     (14, '{"type":"ticker","product_id":"BTC-USD","time":"2026-03-08T12:00:00Z","best_bid":"-"}', "bad_decimal"),
     (15, "{" + BASE + "} trailing", "malformed_json"),
     (16, '{"type":"ticker","product_id":"X","product_id":"ETH-USD","time":"2026-03-08T12:00:00Z"}', None),
+    (17, "{" + BASE + "} {" + BASE + "}", "malformed_json"),
+    (18, "{" + BASE + "}}", "malformed_json"),
+    (19, "{" + BASE + ',"note":"}{"}', None),
+    (20, " {" + BASE + "}\n", None),
 ]
 
 

@@ -45,11 +45,15 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     text = F.col("value")
     stripped = _trimmed(text)
     var = F.try_parse_json(text)
+    # The variant parser stops after the first value; wrapping the text in brackets and
+    # counting array elements proves the text holds exactly one JSON value.
+    single_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     is_object = (
         var.isNotNull()
         & F.schema_of_variant(var).startswith("OBJECT")
         & stripped.startswith("{")
         & stripped.endswith("}")
+        & single_value
     )
     with_var = frames.withColumn("_v", F.when(is_object, var)).withColumn("is_object", F.coalesce(is_object, F.lit(False)))
     kinds = F.struct(*[json_kind(F.col("_v"), f).alias(f) for f in WIRE_NAMES])
