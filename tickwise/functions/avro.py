@@ -193,6 +193,8 @@ def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
             raise _Undecodable
         b = buf[pos]
         pos += 1
+        if shift == 63 and b > 1:
+            raise _Undecodable
         acc |= (b & 0x7F) << shift
         if not b & 0x80:
             break

@@ -47,7 +47,10 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     var = F.try_parse_json(text)
     # The variant parser stops after the first value; wrapping the text in brackets and
     # counting array elements proves the text holds exactly one JSON value.
-    single_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    # Text that closes the brackets itself, as `{} ] [ {}`, is caught as an object's member.
+    as_member = F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit(',"z":0}')))
+    single_value = (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & (
+        as_member == F.array(F.lit("a"), F.lit("z")))
     is_object = (
         var.isNotNull()
         & F.schema_of_variant(var).startswith("OBJECT")

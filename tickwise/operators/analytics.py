@@ -73,6 +73,11 @@ def minute_average(ticks: DataFrame, width: str = "1 minute") -> DataFrame:
     )
 
 
+def price_ratio(numerator: str, denominator: str) -> Column:
+    """One price column over another as doubles; NULL where the divisor is zero or missing."""
+    return F.col(numerator).cast("double") / F.nullif(F.col(denominator).cast("double"), F.lit(0.0))
+
+
 def cross_rate(ticks: DataFrame, numerator: str, denominator: str, bucket: str | None = None,
                n: int | None = 10, names: tuple[str, str, str] = ("num_price", "den_price", "rate"),
                time_name: str = "time") -> DataFrame:
@@ -93,10 +98,7 @@ def cross_rate(ticks: DataFrame, numerator: str, denominator: str, bucket: str |
             F.max(F.when(F.col("product_id") == numerator, F.col("price"))).alias(num_name),
             F.max(F.when(F.col("product_id") == denominator, F.col("price"))).alias(den_name),
         )
-        .withColumn(
-            rate_name,
-            F.col(num_name).cast("double") / F.nullif(F.col(den_name).cast("double"), F.lit(0.0)),
-        )
+        .withColumn(rate_name, price_ratio(num_name, den_name))
     )
     if n is not None:
         out = out.orderBy(F.col(time_name).desc()).limit(n)

@@ -25,9 +25,12 @@ def approx_price_quantiles(ticks: DataFrame) -> DataFrame:
 
     Each value is one of the actual prices; ``priced`` is the exact count.
     """
-    priced = ticks.where(F.col("price").isNotNull())
-    return priced.groupBy("product_id", utc_day("time").alias("day")).agg(
-        F.count(F.lit(1)).alias("priced"),
-        F.percentile_approx("price", 0.5, QUANTILE_ACCURACY).alias("p50"),
-        F.percentile_approx("price", 0.95, QUANTILE_ACCURACY).alias("p95"),
-    )
+    priced = ticks.where(F.col("price").isNotNull()).select("product_id", utc_day("time").alias("day"), "price")
+    size = F.col("price").cast("double")
+    # The sketch works in doubles, which may miss the price they stand for: each is a cut-off,
+    # and the least price that is not below it is reported.
+    cuts = priced.groupBy("product_id", "day").agg(
+        F.count(F.lit(1)).alias("priced"), F.percentile_approx(size, [0.5, 0.95], QUANTILE_ACCURACY).alias("_cuts"))
+    at = lambda i: F.min(F.when(size >= F.col("_cuts")[i], F.col("price")))
+    return priced.join(cuts, ["product_id", "day"]).groupBy("product_id", "day").agg(
+        F.first("priced").alias("priced"), at(0).alias("p50"), at(1).alias("p95"))

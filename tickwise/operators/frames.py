@@ -16,8 +16,7 @@ from tickwise.functions.avro import with_encoded_value
 from tickwise.functions.parallel import spread_for_cpu
 from tickwise.functions.timeexpr import utc_day
 from tickwise.schemas import (
-    DECIMAL_FIELDS, SUBSCRIBED_PRODUCTS, TICK_COLUMNS, TICKER_TYPE, TOPIC, WIRE_NAMES,
-    WRITER_SCHEMA_ID,
+    DECIMAL_FIELDS, REJECT_BAD_DECIMAL, SUBSCRIBED_PRODUCTS, TICKER_TYPE, TICK_COLUMNS, TOPIC, WIRE_NAMES, WRITER_SCHEMA_ID,
 )
 
 
@@ -87,10 +86,15 @@ def subscribed(products: Iterable[str] = SUBSCRIBED_PRODUCTS, channel: str = TIC
     return (F.col("type") == F.lit(channel)) & F.col("product_id").isin(list(products))
 
 
-def frame_rejects(typed: DataFrame) -> DataFrame:
-    """Quarantine rows: frame id, original text and reason."""
-    return typed.where(F.col("reject_reason").isNotNull()).select(
-        "frame_id", F.col("value").alias("text"), "reject_reason"
+def backfill_rejects(frames: DataFrame, products: Iterable[str] = SUBSCRIBED_PRODUCTS) -> DataFrame:
+    """Quarantine rows of a backfill: frame id, landing time, original text and reason.
+
+    A bad decimal counts only for subscribed frames, since no other would be loaded.
+    """
+    typed = typed_frames(frames)
+    ours = (F.col("reject_reason") != REJECT_BAD_DECIMAL) | F.coalesce(subscribed(products), F.lit(False))
+    return typed.where(F.col("reject_reason").isNotNull() & ours).select(
+        "frame_id", "received_at", F.col("value").alias("text"), "reject_reason"
     )
 
 

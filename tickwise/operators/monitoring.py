@@ -66,7 +66,7 @@ def consumer_lag(records: DataFrame, offsets: DataFrame) -> DataFrame:
     positions = offsets.groupBy("group_id", "topic", "partition").agg(
         F.max_by("committed_offset", commit_order_key()).alias("committed_offset")
     )
-    return join_small(positions, ends, ["topic", "partition"], "left").select(
+    return positions.join(ends, ["topic", "partition"], "left").select(
         "group_id", "partition", "end_offset", "committed_offset",
         (F.col("end_offset") - F.col("committed_offset")).alias("lag"),
     )
@@ -83,7 +83,7 @@ def delivery_reconciliation(reports: DataFrame, records: DataFrame) -> DataFrame
         reports.where(F.col("error").isNull() & F.col("partition").isNotNull() & F.col("offset").isNotNull())
         .groupBy("partition", "offset").agg(F.lit(True).alias("_reported"))
     )
-    keyed = records.select(F.decode("key", "UTF-8").alias("key"), "partition", "offset").where(F.col("key").isNotNull())
+    keyed = records.select(F.make_valid_utf8(F.col("key").cast("string")).alias("key"), "partition", "offset").where(F.col("key").isNotNull())
     in_topic = keyed.join(delivered_at, ["partition", "offset"], "left").groupBy("key").agg(
         F.count(F.lit(1)).alias("in_topic"),
         F.count(F.when(F.col("_reported").isNull(), 1)).alias("unreported"),

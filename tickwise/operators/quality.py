@@ -74,12 +74,13 @@ def sequence_gaps(ticks: DataFrame) -> DataFrame:
 def data_quality_checks(ticks: DataFrame) -> DataFrame:
     """Rule violations per product and UTC day, counted in one aggregation."""
     price = F.col("price")
+    ranged = price.isNotNull() & F.col("low_24h").isNotNull() & F.col("high_24h").isNotNull()
     return ticks.groupBy("product_id", utc_day("time").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when((F.col("type") == TICKER_TYPE) & price.isNull(), 1)).alias("null_price"),
         F.count(F.when(price == 0, 1)).alias("zero_price"),
         F.count(F.when(F.col("best_bid") > F.col("best_ask"), 1)).alias("crossed_book"),
-        F.count(F.when((price < F.col("low_24h")) | (price > F.col("high_24h")), 1)).alias("outside_range"),
+        F.count(F.when(ranged & ((price < F.col("low_24h")) | (price > F.col("high_24h"))), 1)).alias("outside_range"),
         F.count(F.when(F.col("sequence").isNull(), 1)).alias("null_sequence"),
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import frames as FR
 from tickwise.operators import records as RC
-from tickwise.schemas import DECIMAL_FIELDS, LOADED_COLUMNS, WIRE_FIELDS, WRITER_SCHEMA_ID
+from tickwise.schemas import DECIMAL_FIELDS, FRAME_SCHEMA, LOADED_COLUMNS, WIRE_FIELDS, WRITER_SCHEMA_ID
 from tickwise.functions.avro import with_encoded_value
 from tickwise.functions.parallel import spread_for_cpu
 from tickwise.session import configure, new_work_dir
@@ -74,10 +74,11 @@ def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frames read as a file stream into a table, then read back unchanged."""
     configure(spark)
     from tickwise.streaming.ingest import land_frames_stream
+    from tickwise.streaming.sources import stream_table
 
     work = new_work_dir(spark, "read_feed")
-    land_frames_stream(spark, tables_dir, "feed_frames.parquet", f"{work}/frames", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/frames").select("frame_id", "received_at", "value")
+    land_frames_stream(stream_table(spark, tables_dir, "feed_frames", FRAME_SCHEMA), f"{work}/frames", f"{work}/checkpoint")
+    return read_frames(spark, f"{work}/frames")
 
 
 def parse_frames(spark, tables_dir):
@@ -110,21 +111,28 @@ def normalize_ticks(spark, tables_dir):
     return FR.normalize_ticks(read_frames(spark, table_path(tables_dir, "feed_frames")))
 
 
+def append_new_frames(rows: DataFrame, path: str, day: str) -> None:
+    """Append the rows whose ``frame_id`` the day-partitioned table at ``path`` does not hold
+    for their day. Of the table, only the keys are read, and only of days the rows touch."""
+    try:
+        stored = rows.sparkSession.read.parquet(path).select("frame_id", day)
+    except AnalysisException:
+        stored = None
+    if stored is not None:
+        known = stored.join(rows.select(day).distinct(), day, "left_semi")
+        rows = rows.join(known, ["frame_id", day], "left_anti")
+    rows.write.mode("append").partitionBy(day).parquet(path)
+
+
 def backfill_frames_job(frames: DataFrame, table_path_: str, quarantine_path: str) -> None:
-    """Load subscribed frames into a day-partitioned table; rerunning the same input
-    leaves it unchanged.
+    """Load subscribed frames into a day-partitioned table, beside what it already holds.
 
-    Each day the batch touches is overwritten with exactly the batch's rows of that day
-    (dynamic partition overwrite); rejects are kept per landing day the same way.
+    Frames stored before are left out, so batches add up and rerunning one changes nothing.
+    Quarantined are frames that fail the wire schema, and subscribed ones with a bad decimal.
     """
-    typed = FR.typed_frames(frames)
-    rejects = typed.where(F.col("reject_reason").isNotNull()).select(
-        "frame_id", F.col("value").alias("text"), "reject_reason", F.to_date("received_at").alias("landing_day")
-    )
-    rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("landing_day") \
-        .parquet(quarantine_path)
-    rows = ticktable.laid_out(FR.backfill_rows(frames))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table_path_)
+    rejects = FR.backfill_rejects(frames).withColumn("landing_day", F.to_date("received_at")).drop("received_at")
+    append_new_frames(rejects, quarantine_path, "landing_day")
+    append_new_frames(ticktable.laid_out(FR.backfill_rows(frames)), table_path_, "day")
 
 
 def backfill_frames(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC wall clock, microsecond Parquet timestamps that
+# Settings every job relies on: UTC wall clock, ANSI casts, microsecond Parquet timestamps that
 # Parquet filters can use, and JSON objects whose repeated names keep the last value.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",

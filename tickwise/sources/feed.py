@@ -1,4 +1,4 @@
-"""Landed feed frames: one JSON text per frame, in batch or as a file stream."""
+"""Landed feed frames: one JSON text per frame, as a table."""
 
 from __future__ import annotations
 
@@ -10,15 +10,3 @@ from tickwise.schemas import FRAME_SCHEMA
 def read_frames(spark: SparkSession, path: str) -> DataFrame:
     """Frames of a landed Parquet table, unchanged: frame id, landing time and text."""
     return spark.read.schema(FRAME_SCHEMA).parquet(path)
-
-
-def stream_frames(spark: SparkSession, folder: str, glob: str = "*.parquet",
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Frames as an unbounded stream over a landing folder; each new file is read once.
-
-    The stream's checkpoint records which files were read.
-    """
-    reader = spark.readStream.schema(FRAME_SCHEMA).option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)

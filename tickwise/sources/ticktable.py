@@ -9,6 +9,7 @@ step, never half-written.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from collections.abc import Iterable
 
@@ -120,8 +121,17 @@ def partition_location(spark: SparkSession, name: str, day: dt.date) -> str:
 
 
 def unclustered_days(spark: SparkSession, name: str, days: Iterable[dt.date]) -> list[dt.date]:
-    """The listed days whose data is not yet a compacted copy."""
-    return [d for d in days if f"/{CLUSTERED_PREFIX}" not in partition_location(spark, name, d)]
+    """The listed days that are no compacted copy, or have gained rows since.
+
+    One write gives all its files one mark in their names, so files of two writes in a
+    compacted day mean that rows were appended.
+    """
+    def appended(location: str) -> bool:
+        files = spark.read.schema(TICK_SCHEMA).parquet(location).inputFiles()
+        return len({re.sub(r".*/part-\d+-([0-9a-f-]{36}).*", r"\1", f) for f in files}) > 1
+
+    locations = {d: partition_location(spark, name, d) for d in days}
+    return [d for d, at in locations.items() if f"/{CLUSTERED_PREFIX}" not in at or appended(at)]
 
 
 def cluster_days(spark: SparkSession, name: str, days: Iterable[dt.date], new_root: str) -> None:

@@ -116,8 +116,8 @@ def delivery_report(requested: DataFrame, stored: DataFrame, match: str = "frame
     """
     found = stored.select(match).distinct()
     delivered = requested.join(found, match, "left_semi")
-    sent = requested.groupBy(F.decode("key", "UTF-8").alias("key")).agg(F.count(F.lit(1)).alias("sent"))
-    got = delivered.groupBy(F.decode("key", "UTF-8").alias("key")).agg(F.count(F.lit(1)).alias("delivered"))
+    sent = requested.groupBy(F.make_valid_utf8(F.col("key").cast("string")).alias("key")).agg(F.count(F.lit(1)).alias("sent"))
+    got = delivered.groupBy(F.make_valid_utf8(F.col("key").cast("string")).alias("key")).agg(F.count(F.lit(1)).alias("delivered"))
     return sent.join(got, "key", "full").select(
         "key", F.coalesce("sent", F.lit(0)).alias("sent"), F.coalesce("delivered", F.lit(0)).alias("delivered"),
         (F.coalesce("sent", F.lit(0)) - F.coalesce("delivered", F.lit(0))).alias("failed"),

@@ -75,15 +75,28 @@ def distinct_products_stream(ticks: DataFrame) -> DataFrame:
     return ticks.select(F.col("product_id").alias("message_count")).dropDuplicates(["message_count"])
 
 
-def cross_rate_stream(ticks: DataFrame, numerator: str = "ETH-USD", denominator: str = "BTC-USD",
-                      watermark: str = "4 hours") -> DataFrame:
-    """Cross rate at identical times, updated as either leg arrives.
+LEG_SCHEMA = "time timestamp, num_price decimal(20,8), den_price decimal(20,8)"
 
-    The watermark bounds the state of open times: a time is final once the stream's
-    event time has moved ``watermark`` past it.
+
+def run_cross_rate(ticks: DataFrame, path: str, checkpoint: str, numerator: str = "ETH-USD",
+                   denominator: str = "BTC-USD", trigger: dict | None = None) -> StreamingQuery:
+    """Start keeping the greatest price of both products per time and micro-batch at ``path``.
+
+    The stream holds no state, so a leg may arrive any time after the other.
     """
-    legs = filter_products(ticks, [numerator, denominator]).withWatermark("time", watermark)
-    return A.cross_rate(legs, numerator, denominator, None, None)
+    token = stream_token(checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(A.cross_rate(batch, numerator, denominator, None, None).drop("rate"), path, batch_label(token, batch_id))
+
+    return ticks.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(**(trigger or DRAIN)).start()
+
+
+def current_cross_rate(spark: SparkSession, path: str) -> DataFrame:
+    """Cross rate at identical times from the legs that have arrived."""
+    legs = read_changelog(spark, path, spark.createDataFrame([], LEG_SCHEMA).schema)
+    return legs.groupBy("time").agg(F.max("num_price").alias("num_price"), F.max("den_price").alias("den_price")).withColumn(
+        "rate", A.price_ratio("num_price", "den_price"))
 
 
 def gauges_stream(ticks: DataFrame, products) -> DataFrame:
@@ -124,7 +137,8 @@ def latest_quotes_writer(snapshot_path: str, checkpoint: str, n: int = 20):
 
 def latest_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
     """The snapshot of the newest batch, newest row first."""
-    snaps = spark.read.parquet(snapshot_path)
+    schema = "product_id string, price decimal(20,8), best_bid decimal(20,8), best_ask decimal(20,8), time timestamp, sequence bigint"
+    snaps = read_changelog(spark, snapshot_path, spark.createDataFrame([], schema).schema)
     newest = snaps.select(F.max("batch")).scalar()
     return snaps.where(F.col("batch") == newest).orderBy(*newest_first("time", "sequence", "product_id")).select(
         *QUOTE_COLUMNS
@@ -150,16 +164,16 @@ def series_rows(ticks: DataFrame) -> DataFrame:
     return ticks.select("time", "sequence", F.col("product_id").alias("metric"), F.col("price").alias("value"))
 
 
-def dedupe_stream(ticks: DataFrame, watermark: str = "4 hours") -> DataFrame:
+def dedupe_stream(ticks: DataFrame, watermark: str | None = None) -> DataFrame:
     """Drop redelivered ticks from a stream, one row per (product_id, sequence).
 
-    A key's state lives until the watermark passes its first copy by ``watermark``, so
-    state stays bounded; a copy arriving later than that is kept. Rows without a
+    Every key seen is remembered. ``watermark`` bounds that state for feeds whose rows are
+    never later than it: a row that is, first copy or not, is dropped. Rows without a
     sequence number pass through unchanged.
     """
-    keyed = (
-        ticks.where(F.col("sequence").isNotNull())
-        .withWatermark("time", watermark)
-        .dropDuplicatesWithinWatermark(["product_id", "sequence"])
-    )
+    keyed = ticks.where(F.col("sequence").isNotNull())
+    if watermark:
+        keyed = keyed.withWatermark("time", watermark).dropDuplicatesWithinWatermark(["product_id", "sequence"])
+    else:
+        keyed = keyed.dropDuplicates(["product_id", "sequence"])
     return keyed.unionByName(ticks.where(F.col("sequence").isNull()))

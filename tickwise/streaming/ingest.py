@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 
 from tickwise.operators import records as RC
 
-from tickwise.schemas import FRAME_SCHEMA, LOADED_COLUMNS
-from tickwise.streaming.sinks import batch_label, stream_token, write_batch
-from tickwise.streaming.sources import stream_files
+from tickwise.schemas import LOADED_COLUMNS, TICK_SCHEMA
+from tickwise.streaming.sinks import batch_label, read_changelog, stream_token, write_batch
 
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
 
 
-def ingest_batch_writer(registry: DataFrame, table_path: str, quarantine_path: str, audit_path: str,
+def ingest_batch_writer(registry: DataFrame | Callable[[], DataFrame], table_path: str, quarantine_path: str, audit_path: str,
                         checkpoint: str):
     """``foreachBatch`` function: decode and type the batch, then write its loaded rows
     (partitioned by day), its rejects and one audit row per topic partition.
 
+    ``registry`` may be a function that reads the schema table: it is called for every
+    batch, so schemas registered while the stream runs are known to later batches.
+
     All three outputs are keyed by the batch label, so a replayed batch rewrites exactly
     what it wrote before and a stream stopped mid-write leaves nothing twice.
     """
@@ -27,7 +32,7 @@ def ingest_batch_writer(registry: DataFrame, table_path: str, quarantine_path: s
 
     def write(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(token, batch_id)
-        typed = RC.typed_records(batch, registry).persist()
+        typed = RC.typed_records(batch, registry() if callable(registry) else registry).persist()
         try:
             write_batch(RC.accepted_ticks(typed), table_path, label, ["day"])
             write_batch(RC.rejected_records(typed), quarantine_path, label)
@@ -44,7 +49,7 @@ def ingest_batch_writer(registry: DataFrame, table_path: str, quarantine_path: s
     return write
 
 
-def start_ingest(records: DataFrame, registry: DataFrame, table_path: str, quarantine_path: str,
+def start_ingest(records: DataFrame, registry: DataFrame | Callable[[], DataFrame], table_path: str, quarantine_path: str,
                  audit_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start the streaming load of topic ``records`` (a streaming DataFrame).
 
@@ -62,17 +67,16 @@ def start_ingest(records: DataFrame, registry: DataFrame, table_path: str, quara
 
 def read_loaded(spark: SparkSession, table_path: str) -> DataFrame:
     """The stream-loaded tick table with its loaded columns (batch labels dropped)."""
-    return spark.read.parquet(table_path).select(*LOADED_COLUMNS)
+    schema = StructType([*TICK_SCHEMA.fields, StructField("time_imputed", BooleanType()), StructField("day", DateType())])
+    return read_changelog(spark, table_path, schema).select(*LOADED_COLUMNS)
 
 
-def land_frames_stream(spark: SparkSession, folder: str, glob: str, out_path: str, checkpoint: str,
-                       trigger: dict | None = None) -> None:
-    """Copy newly landed frame files to ``out_path`` unchanged, each file exactly once.
+def land_frames_stream(frames: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> None:
+    """Copy the newly landed files of a stream of frames to ``out_path`` unchanged, each file exactly once.
 
     The file sink's own log makes the copy exactly-once; the checkpoint lists the files
     already read. With the default trigger the call drains what has landed and returns.
     """
-    frames = stream_files(spark, folder, FRAME_SCHEMA, glob)
     q = (
         frames.writeStream.format("parquet")
         .option("path", out_path)

@@ -10,15 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators.series import price_series
-from tickwise.schemas import GAUGE_PRODUCTS
+from tickwise.schemas import ENVELOPE_SCHEMA, GAUGE_PRODUCTS
 from tickwise.session import configure, new_work_dir
 from tickwise.sources.tables import read_table
 from tickwise.streaming import analytics as SA
 from tickwise.streaming.ingest import read_loaded, start_ingest
 from tickwise.streaming.sinks import read_changelog
-from tickwise.streaming.sources import stream_ticks, stream_topic
+from tickwise.streaming.sources import stream_table, stream_ticks
 
 DASHBOARD_TRIGGER = {"processingTime": "5 seconds"}
+# Topic files taken into one micro-batch, so that a backlog is loaded in bounded steps.
+FILES_PER_BATCH = 32
 
 
 def _drain(query) -> None:
@@ -64,9 +66,10 @@ def stream_distinct_products(spark, tables_dir):
 
 
 def stream_cross_rate(spark, tables_dir, numerator: str = "ETH-USD", denominator: str = "BTC-USD"):
-    out = _keyed(spark, tables_dir, "stream_cross_rate",
-                 lambda t: SA.cross_rate_stream(t, numerator, denominator), ["time"])
-    return out.select("time", "num_price", "den_price", "rate")
+    configure(spark)
+    work = new_work_dir(spark, "stream_cross_rate")
+    _drain(SA.run_cross_rate(stream_ticks(spark, tables_dir), f"{work}/legs", f"{work}/checkpoint", numerator, denominator))
+    return SA.current_cross_rate(spark, f"{work}/legs")
 
 
 def stream_latest_quotes(spark, tables_dir):
@@ -83,7 +86,7 @@ def stream_latest_quotes(spark, tables_dir):
 
 
 def dashboard_stream_queries(spark: SparkSession, ticks_folder: str, thresholds: DataFrame, work: str,
-                             products=GAUGE_PRODUCTS, trigger: dict | None = None, glob: str = "ticks.parquet"):
+                             products=GAUGE_PRODUCTS, trigger: dict | None = None, glob: str | None = None):
     """Start the two dashboard streams: gauge values with bands, and chart rows."""
     trigger = trigger or DASHBOARD_TRIGGER
     ticks = stream_ticks(spark, ticks_folder, glob)
@@ -122,9 +125,8 @@ def dashboard_series(spark: SparkSession, work: str, as_of=None) -> DataFrame:
 def stream_ingest(spark, tables_dir):
     configure(spark)
     work = new_work_dir(spark, "stream_ingest")
-    records = stream_topic(spark, tables_dir, glob="topic_records.parquet")
-    registry = read_table(spark, tables_dir, "schema_versions")
-    q = start_ingest(records, registry, f"{work}/ticks", f"{work}/quarantine", f"{work}/audit",
+    records = stream_table(spark, tables_dir, "topic_records", ENVELOPE_SCHEMA, FILES_PER_BATCH)
+    q = start_ingest(records, lambda: read_table(spark, tables_dir, "schema_versions"), f"{work}/ticks", f"{work}/quarantine", f"{work}/audit",
                      f"{work}/checkpoint", trigger=SA.DRAIN)
     _drain(q)
     return read_loaded(spark, f"{work}/ticks")
