@@ -233,7 +233,8 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     each = seen.select("key", F.explode("once").alias("anchor"))
     shared = each.groupBy("anchor").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a <> b").select("anchor").union(
         seen.select(F.explode("twice"))).distinct()
-    marked = each.join(shared, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("marked"))
+    # Written first, so that the join with the texts can split a key with very many copies.
+    marked = stage_table(each.join(shared, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("marked")), "marked-texts")
 
     def cut(batches):
         last = None
@@ -259,7 +260,8 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     again = strings.where("n > 1").select("whole", F.lit(0).alias("from"), (F.length("left") + F.length("right") + 2 - STARTS).alias("to"))
     ranges = cuts.select("whole", "key", "start").join(within.union(again), "whole").groupBy("key").agg(
         F.collect_set(F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))).alias("ranges"))
-    return ranges.join(copied, "key", "full").select("key", F.coalesce("copied", F.lit(False)).alias("copied"), "ranges")
+    return stage_table(ranges.join(copied, "key", "full").select(
+        "key", F.coalesce("copied", F.lit(False)).alias("copied"), "ranges"), "repeated-ranges")
 
 
 def covered(ranges: list[tuple[int, int]], length: int) -> list[tuple[int, int]]:
