@@ -52,7 +52,7 @@ def test_contaminated_documents_go(spark):
     benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")
     kept = {r.doc_id for r in D.remove_contaminated(docs, benchmark).collect()}
     bad = {i for i, t in enumerate(TEXTS) if (x := brute_hits(t, ITEMS[:-1]))[1] and 20 * len(x[1]) >= x[0]}
-    assert bad and kept == {*range(len(TEXTS)), None} - bad
+    assert bad and kept == {*range(len(TEXTS))} - bad
     assert D.remove_contaminated(docs, benchmark.limit(0)).count() == docs.count()
     assert D.benchmark_hits(docs.limit(0), benchmark).count() == 0
 

@@ -127,11 +127,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     """
     spark = docs.sparkSession
     small_batches(spark)
-    kind = docs.schema[id_col].dataType.simpleString()
     rows = spread_for_cpu(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))) \
         .select("id", "text", F.lit(0).cast("long").alias("n_words"), F.array().cast(HITS).alias("hits"),
                 F.array().cast("array<string>").alias("items"))
-    schema = f"id {kind}, text binary, n_words long, hits {HITS}, items array<string>"
+    schema = rows.schema
 
     def scan(shared, last):
         def run(batches):
@@ -170,16 +169,15 @@ def is_contaminated(n_hit: Column, n_words: Column) -> Column:
     return (n_hit > 0) & (n_hit * CONTAMINATED_ONE_IN >= n_words)
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
-                        text_col: str = "text") -> DataFrame:
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` without the contaminated ones, all columns kept.
 
-    Rows with a NULL id stay, since no verdict can be tied to them. Of rows that share an
-    id, all go if one is contaminated.
+    Every row is judged by its own text while it is scanned, so nothing is shuffled and
+    NULL or repeated ids make no difference.
     """
-    hits = benchmark_hits(docs, benchmark, id_col, text_col)
-    bad = hits.where(is_contaminated(hit_words(), F.col("n_words"))).select(F.col(id_col).alias("_bad"))
-    return docs.join(bad, F.col(id_col) == F.col("_bad"), "left_anti")
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    hits = benchmark_hits(rows, benchmark, "row", "text")
+    return hits.where(~is_contaminated(hit_words(), F.col("n_words"))).select("row.*")
 
 
 def remove_hit_text(text: str | None, hits: list[tuple[int, int]]) -> str | None:

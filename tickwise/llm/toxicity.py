@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,6 +119,43 @@ def telling_words(examples: DataFrame) -> list[bytes]:
     return [bytes(r.word) for r in rows.select("word", chi.alias("chi")).orderBy(F.desc("chi"), "word").limit(MAX_WORDS).collect()]
 
 
+def word_counts(text: bytes | None, place: dict[bytes, int]) -> tuple[tuple[int, ...], tuple[int, ...]]:
+    """The numbers of the telling words in a text, rising, and how often each occurs."""
+    held = sorted(Counter(place[w] for w in words_of(text or b"") if w in place).items())
+    return tuple(w for w, _ in held), tuple(n for _, n in held)
+
+
+class Examples:
+    """What was learnt from labelled rows of ``docs``, and the word counts of all its rows."""
+
+    def __init__(self, docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, max_examples: int):
+        spark = docs.sparkSession
+        small_batches(spark)
+        kind = docs.schema[id_col].dataType.simpleString()
+        rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+        known = labels.select(F.col("id").alias("id"), F.col("toxic").cast("int").alias("toxic")).dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
+        # At most max_examples ids and labels, so the join can send them to every task.
+        chosen = F.broadcast(stage_table(known.orderBy(F.xxhash64("id"), "id").limit(max_examples), "toxicity-examples"))
+        words = telling_words(stage_table(rows.join(chosen, "id").select("text", "toxic"), "toxicity-texts"))
+        number = spark.sparkContext.broadcast({w: i for i, w in enumerate(words)})
+
+        def count(batches):
+            place = number.value
+            for batch in batches:
+                found = [word_counts(t, place) for t in batch.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0), pa.array([w for w, _ in found], pa.list_(pa.int32())),
+                    pa.array([n for _, n in found], pa.list_(pa.int32()))], ["id", "words", "counts"])
+
+        vectors = stage_table(spread_for_cpu(rows).mapInArrow(count, f"id {kind}, words array<int>, counts array<int>"), "toxicity-vectors")
+        total = vectors.count()
+        held = dict(vectors.select(F.explode("words").alias("w")).groupBy("w").count().collect())
+        idf = np.log((total + 1) / (np.array([held.get(i, 0) for i in range(len(words))], dtype=float) + 1)) + 1
+        examples = vectors.join(chosen, "id").groupBy("words", "counts").agg(F.count("*"), F.sum("toxic"), F.min("id"))
+        self.vectors, self.number = vectors, number
+        self.index = spark.sparkContext.broadcast((idf, [tuple(r) for r in examples.collect()]))
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     max_examples: int = MAX_EXAMPLES) -> DataFrame:
     """``(id, score, evidence)`` per row of ``docs``: likeness to labelled toxic examples.
@@ -131,33 +170,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     without them. Labels that are NULL or name no row are ignored, of several for one id the
     greatest counts. Without both labels every score is 0.5 or that share.
     """
-    spark = docs.sparkSession
-    small_batches(spark)
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    known = labels.select(F.col("id").alias("id"), F.col("toxic").cast("int").alias("toxic")).dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
-    # At most max_examples ids and labels, so the join can send them to every task.
-    chosen = F.broadcast(stage_table(known.orderBy(F.xxhash64("id"), "id").limit(max_examples), "toxicity-examples"))
-    words = telling_words(stage_table(rows.join(chosen, "id").select("text", "toxic"), "toxicity-texts"))
-    number = spark.sparkContext.broadcast({w: i for i, w in enumerate(words)})
-
-    def count(batches):
-        place = number.value
-        for batch in batches:
-            found = []
-            for text in batch.column(1).to_pylist():
-                held = Counter(place[w] for w in words_of(text or b"") if w in place)
-                found.append(sorted(held.items()))
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([[w for w, _ in f] for f in found], pa.list_(pa.int32())),
-                pa.array([[n for _, n in f] for f in found], pa.list_(pa.int32()))], ["id", "words", "counts"])
-
-    vectors = stage_table(spread_for_cpu(rows).mapInArrow(count, f"id {kind}, words array<int>, counts array<int>"), "toxicity-vectors")
-    total = vectors.count()
-    held = dict(vectors.select(F.explode("words").alias("w")).groupBy("w").count().collect())
-    idf = np.log((total + 1) / (np.array([held.get(i, 0) for i in range(len(words))], dtype=float) + 1)) + 1
-    examples = vectors.join(chosen, "id").groupBy("words", "counts").agg(F.count("*"), F.sum("toxic"), F.min("id"))
-    index = spark.sparkContext.broadcast((idf, [tuple(r) for r in examples.collect()]))
+    known = Examples(docs, labels, id_col, text_col, max_examples)
+    index = known.index
 
     def score(batches):
         search = ExampleIndex(*index.value)
@@ -169,7 +184,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                 pa.array(near, pa.list_(pa.struct([("id", batch.schema.field(0).type), ("cosine", pa.float64()), ("toxic", pa.float64())])))],
                 ["id", "score", "evidence"])
 
-    return vectors.mapInArrow(score, f"id {kind}, score double, evidence array<struct<id: {kind}, cosine: double, toxic: double>>") \
+    return known.vectors.mapInArrow(score, f"id {kind}, score double, evidence array<struct<id: {kind}, cosine: double, toxic: double>>") \
         .withColumnRenamed("id", id_col)
 
 
@@ -182,10 +197,22 @@ def training_labels(labels: DataFrame) -> DataFrame:
     return labels.where(~is_held_out(F.col("doc_id"))).select(F.col("doc_id").alias("id"), "toxic")
 
 
-def remove_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those scored as toxic; rows with a NULL id stay."""
-    toxic = toxicity_scores(docs, training_labels(labels)).where(F.col("score") >= TOXIC_FROM).select(F.col("doc_id").alias("_toxic"))
-    return docs.join(toxic, F.col("doc_id") == F.col("_toxic"), "left_anti")
+def remove_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without those scored as toxic, all columns kept.
+
+    Every row is scored where it lies, so nothing is shuffled and NULL or repeated ids make
+    no difference.
+    """
+    known = Examples(docs, training_labels(labels), id_col, text_col, MAX_EXAMPLES)
+    index, number = known.index, known.number
+
+    @F.pandas_udf("double")
+    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        search, place = ExampleIndex(*index.value), number.value
+        for batch in texts:
+            yield pd.Series([search.score(*word_counts(t, place))[0] for t in batch], dtype=float)
+
+    return docs.where(score(F.col(text_col).cast("binary")) < TOXIC_FROM)
 
 
 def toxicity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
