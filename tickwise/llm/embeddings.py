@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,13 +118,14 @@ def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
 
     def verify(batches):
         for batch in batches:
-            x, y = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-            near = []
-            for u, v in zip(x, y):
-                u, v = np.array(u), np.array(v)
-                u, v = u / np.abs(u).max(), v / np.abs(v).max()
-                near.append(u @ v / np.sqrt((u @ u) * (v @ v)) >= min_cosine)
-            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+            lengths = pc.list_value_length(batch.column(2)).to_numpy(zero_copy_only=False)
+            for n in np.unique(lengths):
+                rows = batch.filter(pa.array(lengths == n))
+                x, y = (rows.column(i).flatten().to_numpy().reshape(-1, n) for i in (2, 3))
+                x, y = x / np.abs(x).max(axis=1, keepdims=True), y / np.abs(y).max(axis=1, keepdims=True)
+                dot = lambda u, v: np.einsum("ij,ij->i", u, v)
+                near = dot(x, y) / np.sqrt(dot(x, x) * dot(y, y)) >= min_cosine
+                yield rows.select(["a", "b"]).filter(pa.array(near))
 
     side = lambda name: points.select(F.col("node").cast("long").alias(name), F.col("v").alias(f"v{name}"))
     links = stage_table(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "va", "vb").mapInArrow(verify, "a long, b long"), "vector-links")
