@@ -1,6 +1,7 @@
 import base64
 import hashlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickwise.llm import warc as W
@@ -15,8 +16,9 @@ def archive(spark, tmp_path, **options):
     return str(tmp_path / "w")
 
 
-def test_pages_come_back_whole(spark, tmp_path):
-    path = archive(spark, tmp_path, segment_bytes=10_000)
+@pytest.mark.parametrize("compression", ["none", "gzip"])
+def test_pages_come_back_whole(spark, tmp_path, compression):
+    path = archive(spark, tmp_path, segment_bytes=10_000, compression=compression)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
     try:
         rows = {r.record_id: r for r in W.read_archive(spark, path).collect()}

@@ -72,7 +72,8 @@ def recode(df: DataFrame, column: str, function) -> DataFrame:
 
 
 def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url",
-                  html_col: str = "html", min_revisit_bytes: int = 0, segment_bytes: int = SEGMENT_BYTES) -> None:
+                  html_col: str = "html", min_revisit_bytes: int = 0, segment_bytes: int = SEGMENT_BYTES,
+                  compression: str = "none") -> None:
     """Write one WARC record per page to archive files under ``path``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes`` bytes, the one with the
@@ -82,7 +83,8 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     address. Ids must be unique and not NULL. Other columns are ignored.
 
     Spark writes each record with the two line ends
-    that close it, so any storage Spark can write to will do.
+    that close it, so any storage Spark can write to will do. With ``compression="gzip"`` the files take
+    less room, and each is read by one task.
     """
     small_batches(pages.sparkSession)
     payload = F.coalesce(F.col(html_col).cast("binary"), F.lit(b""))
@@ -126,7 +128,7 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
         line("Content-Type", text("application/http; msgtype=response")),
         line("Content-Length", F.octet_length(part).cast("string")),
         text("\r\n"))
-    rows.select(F.concat(header.cast("binary"), part).cast("string").alias("value")).write.text(path, lineSep="\r\n\r\n")
+    rows.select(F.concat(header.cast("binary"), part).cast("string").alias("value")).write.text(path, compression, lineSep="\r\n\r\n")
 
 
 RECORD = ("record_id string, record_type string, url string, payload_digest string, refers_to string, "
@@ -214,7 +216,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages, read the archive back, and report each page's payload and record."""
     path = new_work_dir(spark, "warc")
-    write_archive(read_table(spark, tables_dir, "pages"), path)
+    write_archive(read_table(spark, tables_dir, "pages"), path, compression="gzip")
     number = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1)
     read = stage_table(read_archive(spark, path).select(
         number("record_id").cast("long").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
