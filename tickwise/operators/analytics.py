@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -168,19 +169,22 @@ def ohlc_candles(ticks: DataFrame, product: str = "BTC-USD", width: str = "5 min
 def ohlc_all_products(ticks: DataFrame, widths_minutes: Iterable[int] = (1, 5, 60)) -> DataFrame:
     """Candles for every product at several widths over the whole table.
 
-    Each width is one hash aggregation with map-side combine over the same scan.
+    Rows are ordered by time, sequence and price, NULL first. The table is scanned once,
+    into candles of the widths' greatest common divisor, which then add up to every width.
     """
-    parts = [
-        candles(ticks, f"{int(m)} minutes").select(
-            "product_id", F.lit(int(m)).alias("width_minutes"), "bucket_start",
-            "open", "high", "low", "close", "tick_count",
-        )
-        for m in widths_minutes
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    widths = [int(m) for m in widths_minutes]
+    place = F.struct(tick_order_key().alias("key"), "price")
+    fine = ticks.groupBy("product_id", F.window("time", f"{math.gcd(*widths)} minutes").start.alias("start")).agg(
+        F.min(place).alias("first"), F.max(place).alias("last"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.count(F.lit(1)).alias("n"))
+    width = F.col("width_minutes").cast("bigint") * F.lit(60_000_000)
+    micros = F.unix_micros("start")
+    return (
+        fine.withColumn("width_minutes", F.explode(F.array(*[F.lit(m) for m in widths])))
+        .groupBy("product_id", "width_minutes", F.timestamp_micros(micros - F.pmod(micros, width)).alias("bucket_start"))
+        .agg(F.min("first")["price"].alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+             F.max("last")["price"].alias("close"), F.sum("n").alias("tick_count"))
+    )
 
 
 def freshness(ticks: DataFrame, as_of=None) -> DataFrame:

@@ -308,7 +308,8 @@ FROM ticks GROUP BY product_id, {_DAY}
 
 OHLC_ALL_PRODUCTS_SQL = "\nUNION ALL\n".join(
     f"""SELECT product_id, {m} AS width_minutes, {bucket_sql('time', m * MINUTE_US)} AS bucket_start,
-       {_OPEN} AS open, max(price) AS high, min(price) AS low, {_CLOSE} AS close, count(*) AS tick_count
+       first(price ORDER BY time, sequence NULLS FIRST, price NULLS FIRST) AS open, max(price) AS high, min(price) AS low,
+       first(price ORDER BY time DESC, sequence DESC NULLS LAST, price DESC NULLS LAST) AS close, count(*) AS tick_count
 FROM ticks GROUP BY product_id, {bucket_sql('time', m * MINUTE_US)}"""
     for m in (1, 5, 60)
 )
