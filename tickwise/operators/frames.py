@@ -110,13 +110,17 @@ def publish_records(frames: DataFrame, products: Iterable[str] = SUBSCRIBED_PROD
 
 def encode_classified(classified: DataFrame, products: Iterable[str] = SUBSCRIBED_PRODUCTS,
                       schema_id: int = WRITER_SCHEMA_ID, topic: str = TOPIC) -> DataFrame:
-    """Topic records of already classified frames that are valid and subscribed."""
-    ok = classified.where(F.col("reject_reason").isNull() & subscribed(products)).select("frame_id", *WIRE_NAMES)
+    """Topic records of already classified frames that are valid and subscribed.
+
+    A record's timestamp is the time its frame landed.
+    """
+    ok = classified.where(F.col("reject_reason").isNull() & subscribed(products)).select("frame_id", "received_at", *WIRE_NAMES)
     return with_encoded_value(ok, schema_id).select(
         "frame_id",
         F.encode("product_id", "UTF-8").alias("key"),
         "value",
         F.lit(topic).alias("topic"),
+        F.col("received_at").alias("timestamp"),
     )
 
 

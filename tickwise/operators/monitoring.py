@@ -102,7 +102,7 @@ def record_outcomes(records: DataFrame, registry: DataFrame) -> DataFrame:
     """Every record with its append day, partition, offset and reject reason (NULL = loaded)."""
     return typed_records(records, registry).select(
         utc_day("timestamp").alias("record_day"), "partition", "offset", "reject_reason", "timestamp",
-        "product_id", "time", "time_imputed",
+        "product_id", "sequence", "time", "time_imputed",
     )
 
 
@@ -154,3 +154,28 @@ def ingest_delay_quantiles(records: DataFrame, registry: DataFrame, accuracy: in
         F.max("_delay").alias("max_delay"),
     )
 
+
+# Offsets per block within which the topic is searched for unloaded stretches.
+OFFSET_BLOCK = 100_000
+
+
+def find_unloaded(records: DataFrame, registry: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Stretches of the topic whose accepted records never reached the tick table.
+
+    A record is stored if ``ticks`` has its product and sequence; records without a sequence
+    are left out. Missing records of a partition with no stored one between them are one
+    stretch, known by the last stored offset before it. That offset is found within blocks
+    of offsets and carried from block to block, so no partition lands whole on one task.
+    """
+    accepted = record_outcomes(records, registry).where("reject_reason IS NULL AND sequence IS NOT NULL")
+    stored = ticks.where("sequence IS NOT NULL").select("product_id", "sequence").distinct().withColumn("stored", F.lit(True))
+    found = accepted.select("partition", "offset", "product_id", "sequence").join(stored, ["product_id", "sequence"], "left").select(
+        "partition", "offset", F.when(F.col("stored"), F.col("offset")).alias("stored_at"),
+        F.floor(F.col("offset") / OFFSET_BLOCK).alias("block"))
+    before = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    carried = found.groupBy("partition", "block").agg(F.max("stored_at").alias("last")).select(
+        "partition", "block", F.max("last").over(before("partition").orderBy("block")).alias("carried"))
+    placed = found.withColumn("near", F.max("stored_at").over(before("partition", "block").orderBy("offset")))
+    return placed.where("stored_at IS NULL").join(carried, ["partition", "block"]).groupBy(
+        "partition", F.coalesce("near", "carried").alias("after")).agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), F.count("*").alias("missing")).drop("after")

@@ -11,7 +11,7 @@ from tickwise.functions.joins import join_small
 from tickwise.functions.parallel import spread_for_cpu
 from tickwise.functions.timeexpr import utc_day
 from tickwise.schemas import (
-    EXTRA_WIRE_FIELDS, LOADED_COLUMNS, REJECT_UNDECODABLE, TICK_COLUMNS, WIRE_NAMES,
+    EXTRA_WIRE_FIELDS, LOADED_COLUMNS, REJECT_UNDECODABLE, WIRE_NAMES,
 )
 
 DECODED_FIELDS = WIRE_NAMES + EXTRA_WIRE_FIELDS
@@ -80,8 +80,3 @@ def rejected_records(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("reject_reason").isNotNull()).select(
         "partition", "offset", F.col("reject_reason").alias("reason"), F.col("value").alias("payload")
     )
-
-
-def stored_ticks(loaded: DataFrame) -> DataFrame:
-    """The 15 stored columns of loaded rows."""
-    return loaded.select(*TICK_COLUMNS)

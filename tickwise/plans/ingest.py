@@ -7,6 +7,8 @@ shared checkpoint root.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +23,7 @@ from tickwise.session import configure, new_work_dir
 from tickwise.sources import ticktable
 from tickwise.sources.feed import read_frames
 from tickwise.sources.tables import read_table, read_ticks, table_path
-from tickwise.sources.topic import delivery_report
+from tickwise.sources.topic import last_outcomes, send_outcomes
 from tickwise.sources.topic import read_topic as read_topic_from
 from tickwise.sources.topic import write_topic as write_topic_to
 
@@ -29,8 +31,6 @@ LOADER_GROUP = "tick-loader"
 
 
 def _table_name(prefix: str) -> str:
-    import uuid
-
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
@@ -42,7 +42,8 @@ def publish_feed_job(frames: DataFrame, topic_path: str, quarantine_path: str, p
     """Validate frames, quarantine rejects, and publish subscribed frames as topic records.
 
     Frames are parsed once: the classified frames are kept for both outputs. With
-    ``report_path``, a per-key account of sent, delivered and failed records is written.
+    ``report_path``, the outcome of every send is added there; if the write fails, all its
+    sends are reported with the error before it is raised.
     Returns the published records as stored, with the id of the frame each came from.
     """
     classified = FR.classify_frames(frames).persist(StorageLevel.MEMORY_AND_DISK)
@@ -53,9 +54,19 @@ def publish_feed_job(frames: DataFrame, topic_path: str, quarantine_path: str, p
         rejects.write.mode("append").parquet(quarantine_path)
         chosen = FR.SUBSCRIBED_PRODUCTS if products is None else list(products)
         records = FR.encode_classified(classified, chosen)
-        stored = write_topic_to(records, topic_path, partitions, kafka_options=kafka_options, lineage=("frame_id",))
-        if report_path and not kafka_options:
-            delivery_report(records, stored).write.mode("overwrite").parquet(report_path)
+        run = uuid.uuid4().hex
+        try:
+            stored = write_topic_to(records.withColumn("run", F.lit(run)), topic_path, partitions,
+                                    kafka_options=kafka_options, lineage=("frame_id", "run"))
+        except Exception as failure:
+            if report_path:
+                error = f"{type(failure).__name__}: {failure}".splitlines()[0]
+                send_outcomes(records, error).write.mode("append").parquet(report_path)
+            raise
+        if not kafka_options:
+            stored = stored.where(F.col("run") == run)
+            if report_path:
+                send_outcomes(stored).write.mode("append").parquet(report_path)
     finally:
         classified.unpersist()
     if kafka_options:
@@ -67,7 +78,16 @@ def publish_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     work = new_work_dir(spark, "publish_feed")
     frames = read_frames(spark, table_path(tables_dir, "feed_frames"))
-    return publish_feed_job(frames, f"{work}/topic", f"{work}/quarantine", report_path=f"{work}/deliveries")
+    return publish_feed_job(frames, f"{work}/topic", f"{work}/quarantine")
+
+
+def publish_with_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the landed frames and report where the topic holds each send, or why it failed."""
+    configure(spark)
+    work = new_work_dir(spark, "publish_with_reports")
+    frames = read_frames(spark, table_path(tables_dir, "feed_frames"))
+    publish_feed_job(frames, f"{work}/topic", f"{work}/quarantine", report_path=f"{work}/deliveries")
+    return last_outcomes(spark.read.parquet(f"{work}/deliveries"))
 
 
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,6 +211,18 @@ def load_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(table).select(*LOADED_COLUMNS)
 
 
+def publish_then_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole live path in one run: landed frames to the topic, the topic to the tick table."""
+    configure(spark)
+    work = new_work_dir(spark, "publish_then_load")
+    frames = read_frames(spark, table_path(tables_dir, "feed_frames"))
+    publish_feed_job(frames, f"{work}/topic", f"{work}/frame_quarantine")
+    table = _table_name("publish_then_load")
+    load_topic_job(spark, spark.read.parquet(f"{work}/topic"), read_table(spark, tables_dir, "schema_versions"), table,
+                   f"{work}/ticks", f"{work}/quarantine", f"{work}/progress")
+    return spark.table(table).select(*LOADED_COLUMNS)
+
+
 def split_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     work, _, _, _ = _load(spark, tables_dir, "split_rejects")
     return spark.read.parquet(f"{work}/quarantine")

@@ -48,6 +48,13 @@ def ingest_audit(spark, tables_dir):
     return M.ingest_audit(*_topic(spark, tables_dir))
 
 
+def find_unloaded(spark, tables_dir):
+    """Stretches of the topic that are missing from the tick table."""
+    configure(spark)
+    return M.find_unloaded(read_table(spark, tables_dir, "topic_records"), read_table(spark, tables_dir, "schema_versions"),
+                           read_table(spark, tables_dir, "ticks"))
+
+
 def ingest_delay_quantiles(spark, tables_dir):
     return M.ingest_delay_quantiles(*_topic(spark, tables_dir))
 

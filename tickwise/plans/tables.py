@@ -31,11 +31,10 @@ def _scalar(spark: SparkSession, column):
     return spark.range(1).select(column.alias("v")).first()["v"]
 
 
-def copy_into_table(spark: SparkSession, ticks: DataFrame, name: str, location: str) -> str:
+def copy_into_table(spark: SparkSession, ticks: DataFrame, name: str, location: str, with_source: bool = False) -> str:
     """Create a day-partitioned tick table at ``location`` holding ``ticks``."""
-    ticktable.create_tick_table(spark, name, location)
-    cols = [c for c in spark.table(name).columns]
-    ticktable.laid_out(ticktable.with_day(ticks)).select(*cols).write.insertInto(name)
+    ticktable.create_tick_table(spark, name, location, with_source=with_source)
+    ticktable.append_ticks(spark, name, ticktable.laid_out(ticktable.with_day(ticks)))
     return name
 
 
@@ -135,11 +134,11 @@ def append_batch_job(spark: SparkSession, records: DataFrame, registry: DataFram
 
 # ------------------------------------------------------- entry points over a tables folder
 
-def _table_copy(spark: SparkSession, tables_dir: str, purpose: str):
+def table_copy(spark: SparkSession, tables_dir: str, purpose: str, with_source: bool = False):
     configure(spark)
     work = new_work_dir(spark, purpose)
     ticks = read_ticks(spark, tables_dir)
-    name = copy_into_table(spark, ticks, _name(purpose), f"{work}/ticks")
+    name = copy_into_table(spark, ticks, _name(purpose), f"{work}/ticks", with_source)
     return work, name, ticks
 
 
@@ -151,14 +150,14 @@ def write_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cluster_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work, name, ticks = _table_copy(spark, tables_dir, "cluster_ticks")
+    work, name, ticks = table_copy(spark, tables_dir, "cluster_ticks")
     open_day = _scalar(spark, utc_day(newest_time(ticks)))
     cluster_job(spark, name, work, before=open_day)
     return spark.table(name).select(*TICK_COLUMNS, "day")
 
 
 def append_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work, name, _ = _table_copy(spark, tables_dir, "append_ticks")
+    work, name, _ = table_copy(spark, tables_dir, "append_ticks")
     append_batch_job(spark, read_table(spark, tables_dir, "topic_records"),
                      read_table(spark, tables_dir, "schema_versions"), name)
     return spark.table(name).select(*TICK_COLUMNS)
@@ -169,19 +168,19 @@ DEFAULT_KEEP = "3 days"
 
 
 def apply_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, name, ticks = _table_copy(spark, tables_dir, "apply_retention")
+    _, name, ticks = table_copy(spark, tables_dir, "apply_retention")
     apply_retention_job(spark, name, DEFAULT_KEEP, newest_time(ticks))
     return spark.table(name).select(*TICK_COLUMNS)
 
 
 def maintain_tick_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work, name, ticks = _table_copy(spark, tables_dir, "maintain_tick_table")
+    work, name, ticks = table_copy(spark, tables_dir, "maintain_tick_table")
     maintain_job(spark, name, work, DEFAULT_KEEP, newest_time(ticks))
     return spark.table(name).select(*TICK_COLUMNS)
 
 
 def merge_topic_into_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work, name, _ = _table_copy(spark, tables_dir, "merge_topic_into_ticks")
+    work, name, _ = table_copy(spark, tables_dir, "merge_topic_into_ticks")
     merge_topic_job(spark, read_table(spark, tables_dir, "topic_records"),
                     read_table(spark, tables_dir, "schema_versions"), name,
                     f"{work}/quarantine", f"{work}/progress")
@@ -190,7 +189,7 @@ def merge_topic_into_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reload_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reload the day of the newest stored tick, the day a stopped loader left partial."""
-    work, name, ticks = _table_copy(spark, tables_dir, "reload_days")
+    work, name, ticks = table_copy(spark, tables_dir, "reload_days")
     days = [_scalar(spark, utc_day(newest_time(ticks)))]
     reload_days_job(spark, read_table(spark, tables_dir, "topic_records"),
                     read_table(spark, tables_dir, "schema_versions"), name, days, f"{work}/staged")

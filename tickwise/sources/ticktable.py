@@ -22,22 +22,28 @@ from tickwise.schemas import TICK_COLUMNS, TICK_SCHEMA
 _SQL_TYPES = {f.name: f.dataType.simpleString() for f in TICK_SCHEMA.fields}
 
 
-def _columns_sql(with_imputed: bool) -> str:
+# Where in the topic a row came from; NULL for rows from elsewhere.
+SOURCE_COLUMNS = {"topic_partition": "int", "topic_offset": "bigint"}
+
+
+def _columns_sql(with_imputed: bool, with_source: bool) -> str:
     cols = [f"`{c}` {_SQL_TYPES[c]}" for c in TICK_COLUMNS]
+    if with_source:
+        cols += [f"`{c}` {kind}" for c, kind in SOURCE_COLUMNS.items()]
     if with_imputed:
         cols.append("`time_imputed` boolean")
     cols.append("`day` date")
     return ", ".join(cols)
 
 
-def table_columns(with_imputed: bool) -> list[str]:
-    return list(TICK_COLUMNS) + (["time_imputed"] if with_imputed else []) + ["day"]
-
+def create_tick_table(spark: SparkSession, name: str, location: str, with_imputed: bool = False,
+                      with_source: bool = False) -> str:
+    """Create the tick table if absent, partitioned by UTC ``day``, stored at ``location``.
 
-def create_tick_table(spark: SparkSession, name: str, location: str, with_imputed: bool = False) -> str:
-    """Create the tick table if absent, partitioned by UTC ``day``, stored at ``location``."""
+    ``with_source`` adds each row's place in the topic, by which loads know what is stored.
+    """
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({_columns_sql(with_imputed)}) "
+        f"CREATE TABLE IF NOT EXISTS {name} ({_columns_sql(with_imputed, with_source)}) "
         f"USING parquet PARTITIONED BY (day) LOCATION '{location}'"
     )
     return name
@@ -62,10 +68,28 @@ def write_partitioned(ticks: DataFrame, path: str, mode: str = "errorifexists")
     laid_out(with_day(ticks)).write.mode(mode).partitionBy("day").parquet(path)
 
 
+def in_table_columns(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """``rows`` with exactly the table's columns; topic positions they lack are NULL."""
+    rows = with_day(rows)
+    missing = {c: F.lit(None).cast(kind) for c, kind in SOURCE_COLUMNS.items() if c not in rows.columns}
+    return rows.withColumns(missing).select(*spark.table(name).columns)
+
+
 def append_ticks(spark: SparkSession, name: str, rows: DataFrame) -> None:
     """Append rows to the table as one job: the output committer publishes all or nothing."""
-    cols = spark.table(name).columns
-    with_day(rows).select(*cols).write.insertInto(name)
+    in_table_columns(spark, name, rows).write.insertInto(name)
+
+
+def append_unseen(spark: SparkSession, name: str, rows: DataFrame) -> None:
+    """Append topic rows (with ``partition`` and ``offset``) whose place in the topic the table lacks.
+
+    Repeating a load, or finishing one that broke off while its files were moved into
+    place, adds only what is missing. Of the table, two columns are read.
+    """
+    spark.catalog.refreshTable(name)
+    rows = rows.withColumnsRenamed({"partition": "topic_partition", "offset": "topic_offset"})
+    stored = spark.table(name).where("topic_offset IS NOT NULL").select(*SOURCE_COLUMNS)
+    append_ticks(spark, name, rows.join(stored, list(SOURCE_COLUMNS), "left_anti"))
 
 
 def partition_days(spark: SparkSession, name: str) -> list[dt.date]:
@@ -84,7 +108,7 @@ def replace_days(spark: SparkSession, name: str, rows: DataFrame, days: Iterable
     """
     cols = [c for c in spark.table(name).columns if c != "day"]
     view = f"_replace_rows_{uuid.uuid4().hex[:8]}"
-    with_day(rows).createOrReplaceTempView(view)
+    in_table_columns(spark, name, rows).createOrReplaceTempView(view)
     try:
         for day in sorted(set(days)):
             spark.sql(
@@ -99,7 +123,7 @@ def drop_days_before(spark: SparkSession, name: str, cutoff: dt.date) -> list[dt
     """Delete the files of every day before ``cutoff`` and drop those partitions."""
     expired = [d for d in partition_days(spark, name) if d < cutoff]
     cols = [c for c in spark.table(name).columns if c != "day"]
-    empty = ", ".join(f"CAST(NULL AS {_SQL_TYPES.get(c, 'boolean')}) AS `{c}`" for c in cols)
+    empty = ", ".join(f"CAST(NULL AS {(_SQL_TYPES | SOURCE_COLUMNS).get(c, 'boolean')}) AS `{c}`" for c in cols)
     for day in expired:
         spec = f"PARTITION (day = DATE'{day.isoformat()}')"
         spark.sql(f"INSERT OVERWRITE TABLE {name} {spec} SELECT {empty} WHERE false")

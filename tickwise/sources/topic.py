@@ -81,11 +81,12 @@ def write_topic(records: DataFrame, path: str, partitions: int = 12, topic: str
     ``kafka.security.protocol``, ``kafka.sasl.mechanism`` and ``kafka.sasl.jaas.config``),
     records go to Kafka, whose producer picks the partition from the key. Otherwise they
     are appended to the Parquet topic at ``path`` with key-hashed partitions, dense
-    offsets per partition and an append timestamp; ``lineage`` columns (such as the
+    offsets per partition and their own ``timestamp``, or else the append time; ``lineage`` columns (such as the
     source frame id) are stored beside them, as record headers would be. Returns the
     records as stored.
     """
-    out = records.select("key", "value", *lineage)
+    timestamp = F.col("timestamp") if "timestamp" in records.columns else F.current_timestamp()
+    out = records.select("key", "value", timestamp.alias("timestamp"), *lineage)
     if kafka_options:
         out.select("key", "value", F.lit(topic).alias("topic")).write.format("kafka").options(**kafka_options).save()
         return out
@@ -101,7 +102,7 @@ def write_topic(records: DataFrame, path: str, partitions: int = 12, topic: str
     try:
         stamped = assign_offsets(keyed, base).select(
             "key", "value", F.lit(topic).alias("topic"), "partition", "offset",
-            F.current_timestamp().alias("timestamp"), *lineage,
+            "timestamp", *lineage,
         )
         stamped.write.mode("append").parquet(path)
     finally:
@@ -109,16 +110,16 @@ def write_topic(records: DataFrame, path: str, partitions: int = 12, topic: str
     return spark.read.parquet(path)
 
 
-def delivery_report(requested: DataFrame, stored: DataFrame, match: str = "frame_id") -> DataFrame:
-    """Per key: records sent, delivered (found in the topic by ``match``) and failed.
+def send_outcomes(sends: DataFrame, error: str | None = None) -> DataFrame:
+    """One report per send: where the topic holds it, or the ``error`` that kept it out."""
+    place = lambda c, kind: F.col(c) if error is None else F.lit(None).cast(kind)
+    return sends.select(
+        "frame_id", F.make_valid_utf8(F.col("key").cast("string")).alias("key"), "topic",
+        place("partition", "int").alias("partition"), place("offset", "bigint").alias("offset"),
+        F.lit(error).cast("string").alias("error"), F.current_timestamp().alias("reported_at"))
 
-    This is the producer's delivery account for one publish run.
-    """
-    found = stored.select(match).distinct()
-    delivered = requested.join(found, match, "left_semi")
-    sent = requested.groupBy(F.make_valid_utf8(F.col("key").cast("string")).alias("key")).agg(F.count(F.lit(1)).alias("sent"))
-    got = delivered.groupBy(F.make_valid_utf8(F.col("key").cast("string")).alias("key")).agg(F.count(F.lit(1)).alias("delivered"))
-    return sent.join(got, "key", "full").select(
-        "key", F.coalesce("sent", F.lit(0)).alias("sent"), F.coalesce("delivered", F.lit(0)).alias("delivered"),
-        (F.coalesce("sent", F.lit(0)) - F.coalesce("delivered", F.lit(0))).alias("failed"),
-    )
+
+def last_outcomes(reports: DataFrame) -> DataFrame:
+    """The newest report of every send, so that one tried again counts with its last outcome."""
+    newest = F.max(F.struct("reported_at", *[c for c in reports.columns if c not in ("frame_id", "reported_at")]))
+    return reports.groupBy("frame_id").agg(newest.alias("r")).select("frame_id", "r.*").drop("reported_at")

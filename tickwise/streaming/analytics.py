@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tickwise.functions.bands import band_of, band_table
 from tickwise.functions.ordering import newest_first, tick_order_key
@@ -19,7 +20,7 @@ from tickwise.functions.joins import join_small
 from tickwise.operators import analytics as A
 from tickwise.operators.filters import filter_products
 from tickwise.operators.topk import QUOTE_COLUMNS
-from tickwise.schemas import MINUTE_STATS_PRODUCTS
+from tickwise.schemas import MINUTE_STATS_PRODUCTS, TICK_SCHEMA
 from tickwise.streaming.sinks import (
     batch_label, changelog_writer, latest_per_key, read_changelog, stream_token, write_batch,
 )
@@ -159,9 +160,36 @@ def gauge_band_writer(thresholds: DataFrame, gauge_path: str, checkpoint: str):
     return write
 
 
-def series_rows(ticks: DataFrame) -> DataFrame:
-    """Ticks as chart rows; the trailing-hour window is applied when the series is read."""
-    return ticks.select("time", "sequence", F.col("product_id").alias("metric"), F.col("price").alias("value"))
+SERIES_COLUMNS = ("time", "sequence", "product_id", "price")
+SERIES_SCHEMA = StructType([TICK_SCHEMA[c] for c in SERIES_COLUMNS] + [StructField("written", StringType())])
+
+
+def series_writer(series_path: str, checkpoint: str, span: str = "1 hour"):
+    """``foreachBatch`` function keeping the ticks of the trailing ``span`` for the price chart.
+
+    Each batch writes the rows still in the span, old and new. Two slots take turns, so a
+    batch, also a replayed one, reads its predecessor's rows while it replaces older ones,
+    and no more than two spans are ever stored.
+    """
+    token = stream_token(checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(*SERIES_COLUMNS)
+        before = read_changelog(spark, series_path, SERIES_SCHEMA)
+        rows = rows.union(before.where(F.col("written") == batch_label(token, batch_id - 1)).select(rows.columns))
+        newest = rows.agg(F.max("time")).first()[0]
+        if newest is not None:
+            recent = rows.where(F.col("time") > F.lit(newest) - F.expr(f"INTERVAL {span}"))
+            write_batch(recent.withColumn("written", F.lit(batch_label(token, batch_id))), series_path, f"slot-{batch_id % 2}")
+
+    return write
+
+
+def current_series(spark: SparkSession, series_path: str) -> DataFrame:
+    """The rows of the newest batch: ticks of the trailing span."""
+    rows = read_changelog(spark, series_path, SERIES_SCHEMA)
+    return rows.where(F.col("written") == rows.select(F.max("written")).scalar()).drop("written", "batch")
 
 
 def dedupe_stream(ticks: DataFrame, watermark: str | None = None) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 
 from tickwise.operators import records as RC
-
-from tickwise.schemas import LOADED_COLUMNS, TICK_SCHEMA
+from tickwise.schemas import LOADED_COLUMNS, TICK_COLUMNS, TICK_SCHEMA
+from tickwise.sources import ticktable
 from tickwise.streaming.sinks import batch_label, read_changelog, stream_token, write_batch
 
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
@@ -65,6 +65,29 @@ def start_ingest(records: DataFrame, registry: DataFrame | Callable[[], DataFram
     )
 
 
+def start_table_load(records: DataFrame, registry: Callable[[], DataFrame], table: str, quarantine_path: str,
+                     checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start loading topic ``records`` into the tick table that all other jobs read.
+
+    ``table`` keeps each row's place in the topic, so a batch that Spark replays adds only
+    what the first attempt left out. ``registry`` is read anew for every batch. Rejects go
+    to ``quarantine_path`` under their batch's label.
+    """
+    token = stream_token(checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        typed = RC.typed_records(batch, registry()).persist()
+        try:
+            write_batch(RC.rejected_records(typed), quarantine_path, batch_label(token, batch_id))
+            ticktable.append_unseen(batch.sparkSession, table, typed.where("reject_reason IS NULL").select(
+                *TICK_COLUMNS, "day", "partition", "offset"))
+        finally:
+            typed.unpersist()
+
+    return records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(
+        **(trigger or DEFAULT_TRIGGER)).start()
+
+
 def read_loaded(spark: SparkSession, table_path: str) -> DataFrame:
     """The stream-loaded tick table with its loaded columns (batch labels dropped)."""
     schema = StructType([*TICK_SCHEMA.fields, StructField("time_imputed", BooleanType()), StructField("day", DateType())])

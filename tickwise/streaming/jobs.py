@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators.series import price_series
-from tickwise.schemas import ENVELOPE_SCHEMA, GAUGE_PRODUCTS
+from tickwise.plans.tables import table_copy
+from tickwise.schemas import ENVELOPE_SCHEMA, GAUGE_PRODUCTS, TICK_COLUMNS
 from tickwise.session import configure, new_work_dir
-from tickwise.sources.tables import read_table
+from tickwise.sources.tables import newest_time, read_table
 from tickwise.streaming import analytics as SA
-from tickwise.streaming.ingest import read_loaded, start_ingest
+from tickwise.streaming.ingest import read_loaded, start_ingest, start_table_load
 from tickwise.streaming.sinks import read_changelog
 from tickwise.streaming.sources import stream_table, stream_ticks
 
@@ -96,9 +97,16 @@ def dashboard_stream_queries(spark: SparkSession, ticks_folder: str, thresholds:
         .foreachBatch(SA.gauge_band_writer(thresholds, f"{work}/gauges", f"{work}/checkpoint_gauges"))
         .option("checkpointLocation", f"{work}/checkpoint_gauges").trigger(**trigger).start()
     )
-    q2 = SA.run_update(SA.series_rows(stream_ticks(spark, ticks_folder, glob)), f"{work}/series",
-                       f"{work}/checkpoint_series", trigger, mode="append")
-    return q1, q2
+    return q1, start_series(stream_ticks(spark, ticks_folder, glob), work, trigger)
+
+
+def start_series(ticks: DataFrame, work: str, trigger: dict | None = None):
+    """Start the stream that keeps the dashboard's last-hour price chart."""
+    checkpoint = f"{work}/checkpoint_series"
+    return (
+        ticks.writeStream.foreachBatch(SA.series_writer(f"{work}/series", checkpoint))
+        .option("checkpointLocation", checkpoint).trigger(**(trigger or DASHBOARD_TRIGGER)).start()
+    )
 
 
 def stream_dashboard(spark, tables_dir):
@@ -116,10 +124,30 @@ def stream_dashboard(spark, tables_dir):
 
 
 def dashboard_series(spark: SparkSession, work: str, as_of=None) -> DataFrame:
-    """The last-hour chart series served from the dashboard stream's rows."""
-    schema = "time timestamp, sequence bigint, metric string, value decimal(20,8)"
-    rows = read_changelog(spark, f"{work}/series", spark.createDataFrame([], schema).schema).drop("batch")
-    return price_series(rows.withColumnRenamed("metric", "product_id").withColumnRenamed("value", "price"), as_of)
+    """The last-hour chart series served from the dashboard stream's rows.
+
+    ``as_of`` defaults to the newest time streamed; no earlier one is kept.
+    """
+    rows = SA.current_series(spark, f"{work}/series")
+    return price_series(rows, newest_time(rows) if as_of is None else as_of)
+
+
+def stream_dashboard_series(spark, tables_dir):
+    """The price chart's rows after all ticks have streamed through."""
+    configure(spark)
+    work = new_work_dir(spark, "stream_dashboard_series")
+    _drain(start_series(stream_ticks(spark, tables_dir, max_files_per_trigger=FILES_PER_BATCH), work, SA.DRAIN))
+    return dashboard_series(spark, work)
+
+
+def stream_into_ticks(spark, tables_dir):
+    """Load the topic, as a stream, into the tick table that already holds the stored ticks."""
+    work, table, _ = table_copy(spark, tables_dir, "stream_into_ticks", with_source=True)
+    records = stream_table(spark, tables_dir, "topic_records", ENVELOPE_SCHEMA, FILES_PER_BATCH)
+    _drain(start_table_load(records, lambda: read_table(spark, tables_dir, "schema_versions"), table,
+                            f"{work}/quarantine", f"{work}/checkpoint", SA.DRAIN))
+    spark.catalog.refreshTable(table)
+    return spark.table(table).select(*TICK_COLUMNS)
 
 
 def stream_ingest(spark, tables_dir):
@@ -130,4 +158,3 @@ def stream_ingest(spark, tables_dir):
                      f"{work}/checkpoint", trigger=SA.DRAIN)
     _drain(q)
     return read_loaded(spark, f"{work}/ticks")
-
