@@ -5,9 +5,9 @@ binary body. The encoder is built from Spark expressions: a zigzag varint is ass
 from 7-bit groups as hex text and turned into bytes with ``unhex``.
 
 Decoding walks variable-length fields one after another, which no built-in expression
-does; it runs as an Arrow-batched pandas UDF over a short pure-Python reader of the
-primitive Avro types. Each record carries its writer schema as JSON, joined from the
-schema registry table, so any registered version decodes.
+does; an Arrow UDF reads each field of a whole batch of records at once. Each record
+carries its writer schema as JSON, joined from the schema registry table, so any
+registered version decodes.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ import json
 import sys
 from collections.abc import Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -148,11 +150,11 @@ DECODED_SCHEMA = T.StructType(
     ]
 )
 
-_PRIMITIVES = {"null", "boolean", "int", "long", "float", "double", "bytes", "string"}
-
+DECODED_TYPES = {n: pa.int64() if n in LONG_WIRE_FIELDS else pa.string() for n in DECODED_NAMES}
+# Byte 0 and the schema id.
+HEADER_BYTES = 5
 
-class _Undecodable(Exception):
-    pass
+_PRIMITIVES = {"null", "boolean", "int", "long", "float", "double", "bytes", "string"}
 
 
 _SCHEMA_CACHE: dict = {}
@@ -185,100 +187,122 @@ def _parse_writer_fields(schema_json: str):
     return tuple(out)
 
 
-def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
-    shift = 0
-    acc = 0
-    while True:
-        if pos >= len(buf) or shift > 63:
-            raise _Undecodable
-        b = buf[pos]
-        pos += 1
-        if shift == 63 and b > 1:
-            raise _Undecodable
-        acc |= (b & 0x7F) << shift
-        if not b & 0x80:
-            break
-        shift += 7
-    return (acc >> 1) ^ -(acc & 1), pos
-
-
-def _read_value(buf: bytes, pos: int, kind: str):
-    if kind == "null":
-        return None, pos
-    if kind == "boolean":
-        if pos >= len(buf) or buf[pos] > 1:
-            raise _Undecodable
-        return bool(buf[pos]), pos + 1
-    if kind in ("int", "long"):
-        return _read_long(buf, pos)
-    if kind in ("float", "double"):
-        size = 4 if kind == "float" else 8
-        if pos + size > len(buf):
-            raise _Undecodable
-        return None, pos + size
-    size, pos = _read_long(buf, pos)
-    if size < 0 or pos + size > len(buf):
-        raise _Undecodable
-    raw = buf[pos:pos + size]
-    if kind == "string":
+class Bodies:
+    """The bodies of many framed records, read side by side, one field at a time.
+
+    ``at`` is the next byte of each record and ``end`` the byte after its last; ``ok`` is
+    cleared for records that turn out not to follow their schema.
+    """
+
+    def __init__(self, values: pa.Array):
+        values = values.cast(pa.large_binary())
+        _, offsets, data = values.buffers()
+        ends = np.frombuffer(offsets, dtype=np.int64)[values.offset:values.offset + len(values) + 1]
+        # One more byte, so that a record that breaks off can be read past its end.
+        self.data = np.append(np.frombuffer(data or b"", dtype=np.uint8), np.uint8(0))
+        self.at, self.end = ends[:-1] + HEADER_BYTES, ends[1:]
+        self.ok = (self.at <= self.end) & values.is_valid().to_numpy(zero_copy_only=False)
+
+    def byte(self, rows: np.ndarray) -> np.ndarray:
+        return self.data[np.minimum(self.at[rows], len(self.data) - 1)]
+
+    def longs(self, rows: np.ndarray) -> np.ndarray:
+        """The next number of the given records: a zigzag varint of at most 64 bits."""
+        out, going = np.zeros(len(rows), dtype=np.uint64), np.arange(len(rows))
+        for i in range(10):
+            r = rows[going]
+            byte = self.byte(r)
+            good = (self.at[r] < self.end[r]) & ((i < 9) | (byte < 2))
+            self.ok[r[~good]] = False
+            self.at[r] += 1
+            out[going] |= (byte & 127).astype(np.uint64) << np.uint64(7 * i)
+            going = going[good & (byte > 127)]
+            if not len(going):
+                break
+        return (out >> np.uint64(1)).view(np.int64) ^ -(out & np.uint64(1)).view(np.int64)
+
+    def skip(self, rows: np.ndarray, size) -> np.ndarray:
+        """Pass over the next ``size`` bytes of the given records; returns where they start."""
+        start = self.at[rows]
+        good = (size >= 0) & (size <= self.end[rows] - start)
+        self.ok[rows[~good]] = False
+        self.at[rows] += np.where(good, size, 0)
+        return start
+
+    def field(self, branches: tuple, is_union: bool, wanted: pa.DataType) -> pa.Array:
+        """The next field of all records; NULL where its value is not of the ``wanted`` type."""
+        start, size, number = (np.zeros(len(self.ok), dtype=np.int64) for _ in range(3))
+        numbers, texts = (np.zeros(len(self.ok), dtype=bool) for _ in range(2))
+        rows = np.flatnonzero(self.ok)
+        branch = self.longs(rows) if is_union else np.zeros(len(rows), dtype=np.int64)
+        self.ok[rows[(branch < 0) | (branch >= len(branches))]] = False
+        for i, kind in enumerate(branches):
+            chosen = rows[(branch == i) & self.ok[rows]]
+            if kind in ("int", "long"):
+                number[chosen] = self.longs(chosen)
+                numbers[chosen] = True
+            elif kind == "boolean":
+                self.ok[chosen[self.byte(chosen) > 1]] = False
+                self.skip(chosen, 1)
+            elif kind in ("float", "double"):
+                self.skip(chosen, 4 if kind == "float" else 8)
+            elif kind in ("bytes", "string"):
+                size[chosen] = self.longs(chosen)
+                start[chosen] = self.skip(chosen, size[chosen])
+                texts[chosen] = kind == "string"
+        # Read even where a number is wanted: broken text breaks the record.
+        found = self.texts(start, size, texts)
+        return pa.array(number, mask=~(numbers & self.ok)) if wanted == pa.int64() else found
+
+    def texts(self, start: np.ndarray, size: np.ndarray, held: np.ndarray) -> pa.Array:
+        """The texts at the given places, NULL where none is ``held``."""
+        held = held & self.ok
+        size = np.where(held, size, 0)
+        ends = np.concatenate([[0], np.cumsum(size)])
+        places = np.repeat(start - ends[:-1], size) + np.arange(ends[-1])
+        raw = pa.Array.from_buffers(pa.large_binary(), len(held), [None, pa.py_buffer(ends), pa.py_buffer(self.data[places])])
         try:
-            return raw.decode("utf-8"), pos + size
-        except UnicodeDecodeError as exc:
-            raise _Undecodable from exc
-    return None, pos + size
+            texts = raw.cast(pa.string())
+        except pa.ArrowInvalid:
+            # Some text is no UTF-8. Only then are texts looked at one by one.
+            self.ok &= np.array([is_utf8(t) for t in raw.to_pylist()], dtype=bool)
+            return self.texts(start, size, held)
+        return pc.if_else(pa.array(held), texts, None)
 
 
-def decode_body(buf: bytes, fields) -> dict | None:
-    """Field values of one record body, or None unless it is exactly one record."""
-    pos = 0
-    out = {}
+def is_utf8(text: bytes) -> bool:
     try:
-        for name, branches, is_union in fields:
-            kind = branches[0]
-            if is_union:
-                index, pos = _read_long(buf, pos)
-                if index < 0 or index >= len(branches):
-                    raise _Undecodable
-                kind = branches[index]
-            value, pos = _read_value(buf, pos, kind)
-            out[name] = value
-    except _Undecodable:
-        return None
-    if pos != len(buf):
-        return None
-    return out
+        text.decode("utf-8")
+    except UnicodeDecodeError:
+        return False
+    return True
 
 
-def _convert(name: str, value):
-    if value is None:
-        return None
-    if name in LONG_WIRE_FIELDS:
-        return value if isinstance(value, int) and not isinstance(value, bool) else None
-    return value if isinstance(value, str) else None
+def decode_bodies(values: pa.Array, fields: tuple | None) -> pa.StructArray:
+    """Framed ``values`` as rows of ``DECODED_SCHEMA``; ``fields`` are those of their schema.
+
+    ``ok`` is False, and all else NULL, for a value that is not exactly one record.
+    """
+    bodies = Bodies(values)
+    found = {name: bodies.field(branches, is_union, DECODED_TYPES.get(name)) for name, branches, is_union in fields or ()}
+    ok = pa.array(bodies.ok & (bodies.at == bodies.end) & (fields is not None))
+    columns = [pc.if_else(ok, found[n], None) if n in found else pa.nulls(len(values), t) for n, t in DECODED_TYPES.items()]
+    return pa.StructArray.from_arrays([ok, *columns], ["ok", *DECODED_TYPES])
 
 
-@F.pandas_udf(DECODED_SCHEMA)
-def decode_framed(value: pd.Series, schema_json: pd.Series) -> pd.DataFrame:
+@F.arrow_udf(DECODED_SCHEMA)
+def decode_framed(value: pa.Array, schema_json: pa.Array) -> pa.Array:
     """Decode framed values whose header names a schema found in ``schema_json``.
 
     ``ok`` is False for a NULL value, a missing schema, or a body that is not exactly one
     record of that schema; fields absent from the writer schema are NULL.
     """
-    rows = []
-    empty = {n: None for n in DECODED_NAMES}
-    for raw, sj in zip(value, schema_json):
-        fields = _writer_fields(sj) if isinstance(sj, str) else None
-        decoded = None
-        if fields is not None and raw is not None and len(raw) >= 5:
-            decoded = decode_body(bytes(raw)[5:], fields)
-        if decoded is None:
-            rows.append({"ok": False, **empty})
-        else:
-            rows.append({"ok": True, **{n: _convert(n, decoded.get(n)) for n in DECODED_NAMES}})
-    out = pd.DataFrame(rows, columns=["ok", *DECODED_NAMES])
-    for n in LONG_WIRE_FIELDS:
-        out[n] = out[n].astype("Int64")
-    return out
+    known = schema_json.dictionary_encode()
+    schema = known.indices.fill_null(-1).to_numpy(zero_copy_only=False)
+    texts = {-1: None, **dict(enumerate(known.dictionary.to_pylist()))}
+    rows = [np.flatnonzero(schema == i) for i in texts]
+    parts = [decode_bodies(value.take(pa.array(r)), _writer_fields(t) if t else None) for r, t in zip(rows, texts.values())]
+    return pa.concat_arrays(parts).take(pa.array(np.argsort(np.concatenate(rows))))
 
 
 # Ship the decoder with its task closure so Python workers need not have this package
