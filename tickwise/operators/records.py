@@ -76,7 +76,8 @@ def accepted_ticks(typed: DataFrame) -> DataFrame:
 
 
 def rejected_records(typed: DataFrame) -> DataFrame:
-    """Quarantine rows: partition, offset, reason and the value bytes unchanged."""
+    """Quarantine rows: partition, offset, reason, the value bytes unchanged, and the append
+    time, which stands in for a missing event time if the record is judged again."""
     return typed.where(F.col("reject_reason").isNotNull()).select(
-        "partition", "offset", F.col("reject_reason").alias("reason"), F.col("value").alias("payload")
+        "partition", "offset", F.col("reject_reason").alias("reason"), F.col("value").alias("payload"), "timestamp"
     )

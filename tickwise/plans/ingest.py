@@ -19,8 +19,8 @@ from tickwise.operators import records as RC
 from tickwise.schemas import DECIMAL_FIELDS, FRAME_SCHEMA, LOADED_COLUMNS, WIRE_FIELDS, WRITER_SCHEMA_ID
 from tickwise.functions.avro import with_encoded_value
 from tickwise.functions.parallel import spread_for_cpu
-from tickwise.session import configure, new_work_dir
-from tickwise.sources import ticktable
+from tickwise.session import configure, new_work_dir, stage_table
+from tickwise.sources import quarantine, ticktable
 from tickwise.sources.feed import read_frames
 from tickwise.sources.tables import read_table, read_ticks, table_path
 from tickwise.sources.topic import last_outcomes, send_outcomes
@@ -166,49 +166,44 @@ def backfill_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- topic -> table
 
 def load_topic_job(spark: SparkSession, records: DataFrame, registry: DataFrame, table: str, location: str,
-                   quarantine_path: str, progress_path: str, group_id: str = LOADER_GROUP) -> DataFrame:
+                   held: str, held_location: str, progress_path: str, group_id: str = LOADER_GROUP) -> DataFrame:
     """Load the topic into the tick table from the loader's committed offsets.
 
-    Steps: create the table if absent; read records at or after the group's committed
-    positions (all records of partitions it never committed); decode each by its writer
-    schema; quarantine rejects with partition, offset, payload and reason; append loaded
-    rows partitioned by day; and only then commit the next offsets to ``progress_path``.
+    Steps: create ``table`` and the quarantine ``held`` if absent; read records at or after
+    the group's committed positions (all records of partitions it never committed); decode
+    each by its writer schema; quarantine rejects; append loaded rows partitioned by day; and
+    only then commit the next offsets to ``progress_path``. Both tables know each row's place
+    in the topic, so a load that broke off adds only what is missing when it is run again.
     Returns the batch of records that was processed.
     """
-    ticktable.create_tick_table(spark, table, location, with_imputed=True)
+    ticktable.create_tick_table(spark, table, location, with_imputed=True, with_source=True)
+    quarantine.create_quarantine(spark, held, held_location)
     try:
         commits = spark.read.parquet(progress_path)
     except AnalysisException:
         commits = None
     batch = records if commits is None else read_topic_from(records, commits, group_id)
-    typed = RC.typed_records(batch, registry).persist()
-    try:
-        RC.rejected_records(typed).write.mode("append").parquet(quarantine_path)
-        ticktable.append_ticks(spark, table, RC.accepted_ticks(typed))
-        progress = typed.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
-        (
-            progress.select(F.lit(group_id).alias("group_id"), "topic", "partition", "committed_offset",
-                            F.current_timestamp().alias("committed_at"))
-            .write.mode("append").parquet(progress_path)
-        )
-    finally:
-        typed.unpersist()
+    typed = stage_table(RC.typed_records(batch, registry), "typed-records")
+    quarantine.add_rejects(spark, held, RC.rejected_records(typed))
+    ticktable.append_unseen(spark, table, typed.where("reject_reason IS NULL").select(*LOADED_COLUMNS, "partition", "offset"))
+    progress = typed.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
+    progress.select(F.lit(group_id).alias("group_id"), "topic", "partition", "committed_offset",
+                    F.current_timestamp().alias("committed_at")).write.mode("append").parquet(progress_path)
     return batch
 
 
-def _load(spark: SparkSession, tables_dir: str, purpose: str):
+def _load(spark: SparkSession, tables_dir: str, purpose: str) -> str:
     configure(spark)
     work = new_work_dir(spark, purpose)
     records = read_table(spark, tables_dir, "topic_records")
     registry = read_table(spark, tables_dir, "schema_versions")
     table = _table_name(purpose)
-    load_topic_job(spark, records, registry, table, f"{work}/ticks", f"{work}/quarantine", f"{work}/progress")
-    return work, table, records, registry
+    load_topic_job(spark, records, registry, table, f"{work}/ticks", f"{table}_quarantine", f"{work}/quarantine", f"{work}/progress")
+    return table
 
 
 def load_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, table, _, _ = _load(spark, tables_dir, "load_topic")
-    return spark.table(table).select(*LOADED_COLUMNS)
+    return spark.table(_load(spark, tables_dir, "load_topic")).select(*LOADED_COLUMNS)
 
 
 def publish_then_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,13 +214,13 @@ def publish_then_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     publish_feed_job(frames, f"{work}/topic", f"{work}/frame_quarantine")
     table = _table_name("publish_then_load")
     load_topic_job(spark, spark.read.parquet(f"{work}/topic"), read_table(spark, tables_dir, "schema_versions"), table,
-                   f"{work}/ticks", f"{work}/quarantine", f"{work}/progress")
+                   f"{work}/ticks", f"{table}_quarantine", f"{work}/quarantine", f"{work}/progress")
     return spark.table(table).select(*LOADED_COLUMNS)
 
 
 def split_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work, _, _, _ = _load(spark, tables_dir, "split_rejects")
-    return spark.read.parquet(f"{work}/quarantine")
+    held = _load(spark, tables_dir, "split_rejects") + "_quarantine"
+    return spark.table(held).select("partition", "offset", "reason", "payload")
 
 
 def read_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
