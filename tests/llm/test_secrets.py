@@ -77,3 +77,15 @@ def test_no_candidates_and_empty_tables(spark):
     assert S.redact_secrets(documents(spark, [])).count() == 0
     # Made up: one label alone, so form decides.
     assert S.scan_secrets(documents(spark, ['token = "abc123def456abc123def456"'])).count() == 1
+
+
+def test_passwords_of_any_length_and_characters(spark, case):
+    # All of these passwords are made up.
+    given = [('the password = "%s" of', "S3cur3!Pass#2024"), ("my_long_database_password='%s'", "x9$ k%2"), ("passwd: %s, then", "a1~b@c"),
+             ("see postgres://reader:%s@db.example/x", "p4ss!w0rd"), ('{"api_key":"%s"}', "k3y*"), ("Authorization: Bearer %s", "t0k#en7")]
+    texts = [*case[0], *(f"k3y* {form % value} is set" for form, value in given)]
+    docs = documents(spark, texts)
+    found = {(r.doc_id, r.candidate) for r in S.scan_secrets(docs).collect()}
+    assert found == {*((i, k) for i, k in enumerate(case[1]) if k), *((len(case[0]) + i, v) for i, (_, v) in enumerate(given))}
+    clean = {r.doc_id: r.text for r in S.redact_secrets(docs).collect()}
+    assert [clean[len(case[0]) + i] for i in range(len(given))] == [f"k3y* {form % '[secret]'} is set" for form, _ in given]

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from tickwise.llm.shared import stage_table
 from tickwise.sources.tables import read_table
 
-# A candidate is an unbroken run of the characters keys are written in.
-CANDIDATE = r"[A-Za-z0-9_+/.-]{16,}={0,2}"
 BEFORE, AFTER = 60, 30
 SECRET_FROM = 0.5
 REPLACEMENT = "[secret]"
@@ -23,13 +21,27 @@ DICTIONARY_ONE_IN = 10_000
 
 # Names that announce a credential, names of things that only look like one, and
 # words of examples, as they stand before a candidate or in a path.
-CREDENTIAL_NAMES = r"(?i)(token|secret|passw(or)?d|passwd|api[_ -]?key|access[_ -]?key|auth|credential|private[_ -]?key|bearer)"
+CREDENTIAL_NAMES = r"(?i:token|secret|passw(?:or)?d|passwd|api[_ -]?key|access[_ -]?key|auth|credential|private[_ -]?key|bearer)"
 DIGEST_NAMES = r"(?i)(sha-?\d+|md5|checksum|digest|commit|revision|uuid|guid|etag|integrity)"
 EXAMPLE_NAMES = r"(?i)(example|sample|dummy|placeholder|fixture|test|mock|docs?/)"
 CONFIG_PATH = r"(?i)(\.(env|ya?ml|json|toml|ini|cfg|conf|properties|tf)$|config)"
 # Forms that issuers give their keys: cloud access key ids, and keys with a service's prefix.
 ISSUED = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^(ghp|gho|ghs|glpat|xox[abps]|sk|pk|rk)[_-][A-Za-z0-9_-]{16,}$"
 
+# Candidates are the password of a link, any value assigned to a credential name, and unbroken
+# runs of the characters keys are written in. The first two are found from their separator on,
+# which LEAD takes off again, so that names are only looked for where something is assigned.
+NAMED = CREDENTIAL_NAMES + r"[\w-]{0,12}[\"'`\]]{0,2}\s{0,3}"
+LINK_LEAD = r"://[^\s/:@]*:"
+VALUE_LEAD = r"[=:][=>]?[ \t]*(?:(?i:bearer|basic)[ \t]+)?"
+CANDIDATE = "|".join([
+    LINK_LEAD + r"[^\s/\"<>]+(?=@)",
+    rf"(?=[=:])(?<={NAMED})(?!://)" + VALUE_LEAD + r"""(?:"[^"\n]+(?=")|'[^'\n]+(?=')|`[^`\n]+(?=`)|["'`]?[^\s"'`]\S*(?<![,;.)\]}>"'`]))""",
+    rf"[A-Za-z0-9_+/.-]{{16,}}(?:(?==)(?<!{NAMED})={{1,2}})?"])
+LEAD = rf"^(?:{LINK_LEAD}|{VALUE_LEAD}[\"'`]?)"
+# Shorter secrets are replaced only together with so many characters before them.
+LONG_SECRET, CONTEXT = 16, 20
+
 FEATURES = ["length", "transitions", "distinct", "digits", "uppers", "marks", "coverage", "assigned", "quoted",
             "near_credential", "near_digest", "near_example", "path_depth", "path_config", "path_example"]
 
@@ -42,9 +54,10 @@ def candidates(docs: DataFrame, id_col: str, text_col: str, path_col: str) -> Da
         F.col(id_col).alias("id"), F.col(path_col).alias("path"), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("found"),
         F.split(text, CANDIDATE, -1).alias("between"))
     near = F.transform("found", lambda c, i: F.struct(
-        (i + 1).alias("occurrence"), c.alias("candidate"),
-        F.right(F.get("between", i), F.lit(BEFORE)).alias("before"), F.left(F.get("between", i + 1), F.lit(AFTER)).alias("after")))
-    return rows.select("id", "path", F.explode(near).alias("n")).select("id", "path", "n.*")
+        (i + 1).alias("occurrence"), F.regexp_replace(c, LEAD, "").alias("candidate"),
+        F.right(F.concat(F.get("between", i), F.regexp_extract(c, LEAD, 0)), F.lit(BEFORE)).alias("before"),
+        F.left(F.get("between", i + 1), F.lit(AFTER)).alias("after")))
+    return rows.select("id", "path", F.explode(near).alias("n")).select("id", "path", "n.*").where("candidate <> ''")
 
 
 def dictionary(docs: DataFrame, text_col: str) -> DataFrame:
@@ -68,7 +81,7 @@ def features(found: DataFrame, words: DataFrame) -> DataFrame:
         "distinct": F.size(F.array_distinct(F.split(c, ""))) / n,
         "digits": share("[^0-9]"), "uppers": share("[^A-Z]"), "marks": share("[A-Za-z0-9]"),
         "assigned": flag(F.col("before"), r"[=:]\s*[\"'`]?$"), "quoted": flag(F.col("before"), r"[\"'`]$"),
-        "near_credential": flag(last_words, CREDENTIAL_NAMES), "near_digest": flag(last_words, DIGEST_NAMES),
+        "near_credential": flag(last_words, f"{CREDENTIAL_NAMES}|{LINK_LEAD}$"), "near_digest": flag(last_words, DIGEST_NAMES),
         "near_example": flag(last_words, EXAMPLE_NAMES),
         "path_depth": F.coalesce(F.size(F.split("path", "/")) - 1, F.lit(0)),
         "path_config": flag(F.col("path"), CONFIG_PATH), "path_example": flag(F.col("path"), EXAMPLE_NAMES)})
@@ -107,7 +120,8 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
                  path_col: str = "source") -> DataFrame:
     """``(id, occurrence, candidate, before, after, score)`` of every secret in ``docs``.
 
-    Every run of key characters is a candidate. A random forest scores it by length, changes
+    Every run of key characters is a candidate, and so are values of any length and characters
+    that are assigned to a credential name or stand as password in a link. A random forest scores it by length, changes
     between kinds of characters, dictionary coverage, path and neighbouring words; candidates
     scored below one half are dropped as false positives. ``labelled`` holds reviewed
     findings (``candidate, before, path, label``); without it, findings whose form settles
@@ -134,11 +148,14 @@ def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                    length_col: str | None = "n_chars") -> DataFrame:
     """``docs`` with every secret replaced by ``[secret]``; no row is dropped.
 
+    A long secret is replaced wherever it occurs in its document, a short one where it is given away.
     Rows with a NULL id are redacted by the findings of all such rows.
     """
+    lead = F.when(F.length("candidate") >= LONG_SECRET, "").otherwise(F.right("before", F.lit(CONTEXT)))
     found = scan_secrets(docs, None, id_col, text_col, path_col).groupBy(F.col(id_col).alias("_id")).agg(
-        F.array_sort(F.collect_set("candidate"), lambda x, y: F.length(y) - F.length(x)).alias("_secrets"))
-    clean = F.aggregate("_secrets", F.col(text_col), lambda text, s: F.replace(text, s, F.lit(REPLACEMENT)))
+        F.array_sort(F.collect_set(F.struct("candidate", lead.alias("lead"))), lambda x, y: F.length(y["candidate"]) - F.length(x["candidate"])).alias("_secrets"))
+    clean = F.aggregate("_secrets", F.col(text_col), lambda text, s: F.replace(
+        text, F.concat(s["lead"], s["candidate"]), F.concat(s["lead"], F.lit(REPLACEMENT))))
     rows = docs.join(found, F.col(id_col).eqNullSafe(F.col("_id")), "left")
     rows = rows.withColumn(text_col, F.when(F.col("_secrets").isNull(), F.col(text_col)).otherwise(clean))
     if length_col in docs.columns:
