@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickwise.functions.joins import join_small
 from tickwise.session import new_work_dir
 
 # Rows handed to a Python worker at a time. Documents may hold many kilobytes each, so a
@@ -28,6 +31,21 @@ def stage_table(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(rows: DataFrame, group: str, order: Sequence[str | Column], purpose: str) -> DataFrame:
+    """``rows``, written once, with each row's ``position`` in its group, counted from 0.
+
+    ``group`` must not be NULL. A range sort deals even a group that holds most rows over many
+    tasks. ``slice`` tells the task that sorted a row; a group's rows in earlier slices are
+    counted per slice and added to the place within the row's own.
+    """
+    ranked = stage_table(rows.orderBy(group, *order).withColumn("_id", F.monotonically_increasing_id()), purpose)
+    ranked = ranked.select("*", F.shiftright("_id", 33).alias("slice"), F.col("_id").bitwiseAND((1 << 33) - 1).alias("_at")).drop("_id")
+    runs = ranked.groupBy(group, "slice").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(group, "slice", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return join_small(ranked, runs, [group, "slice"]).withColumn("position", F.col("_at") + F.col("_shift")).drop("_at", "_shift")
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     """``(node, component)`` for every node of ``edges`` (``a``, ``b``); a component is
     named by its smallest node.
