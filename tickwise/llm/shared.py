@@ -32,7 +32,8 @@ def stage_table(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def numbered(rows: DataFrame, group: str, order: Sequence[str | Column], purpose: str) -> DataFrame:
-    """``rows``, written once, with each row's ``position`` in its group, counted from 0.
+    """``rows``, written once, with each row's ``position`` in its group, counted from 0,
+    and the group's ``size``.
 
     ``group`` must not be NULL. A range sort deals even a group that holds most rows over many
     tasks. ``slice`` tells the task that sorted a row; a group's rows in earlier slices are
@@ -42,7 +43,7 @@ def numbered(rows: DataFrame, group: str, order: Sequence[str | Column], purpose
     ranked = ranked.select("*", F.shiftright("_id", 33).alias("slice"), F.col("_id").bitwiseAND((1 << 33) - 1).alias("_at")).drop("_id")
     runs = ranked.groupBy(group, "slice").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(group).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.select(group, "slice", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    runs = runs.select(group, "slice", F.sum("_n").over(Window.partitionBy(group)).alias("size"), (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
     return join_small(ranked, runs, [group, "slice"]).withColumn("position", F.col("_at") + F.col("_shift")).drop("_at", "_shift")
 
 
