@@ -171,19 +171,23 @@ def ohlc_all_products(ticks: DataFrame, widths_minutes: Iterable[int] = (1, 5, 6
 
     Rows are ordered by time, sequence and price, NULL first. The table is scanned once,
     into candles of the widths' greatest common divisor, which then add up to every width.
+    Rows that tie on time and sequence are settled first, so that all aggregates hold
+    fixed-width values and no step sorts the ticks.
     """
     widths = [int(m) for m in widths_minutes]
-    place = F.struct(tick_order_key().alias("key"), "price")
-    fine = ticks.groupBy("product_id", F.window("time", f"{math.gcd(*widths)} minutes").start.alias("start")).agg(
-        F.min(place).alias("first"), F.max(place).alias("last"), F.max("price").alias("high"), F.min("price").alias("low"),
-        F.count(F.lit(1)).alias("n"))
+    start = F.window("time", f"{math.gcd(*widths)} minutes").start
+    ties = ticks.groupBy("product_id", start.alias("start"), tick_order_key().alias("key")).agg(
+        F.min("price").alias("low"), F.max("price").alias("high"), F.count("price").alias("priced"), F.count(F.lit(1)).alias("n"))
+    fine = ties.groupBy("product_id", "start").agg(
+        F.min_by(F.when(F.col("priced") == F.col("n"), F.col("low")), "key").alias("open"), F.max_by("high", "key").alias("close"),
+        F.max("high").alias("high"), F.min("low").alias("low"), F.sum("n").alias("n"))
     width = F.col("width_minutes").cast("bigint") * F.lit(60_000_000)
     micros = F.unix_micros("start")
     return (
         fine.withColumn("width_minutes", F.explode(F.array(*[F.lit(m) for m in widths])))
         .groupBy("product_id", "width_minutes", F.timestamp_micros(micros - F.pmod(micros, width)).alias("bucket_start"))
-        .agg(F.min("first")["price"].alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
-             F.max("last")["price"].alias("close"), F.sum("n").alias("tick_count"))
+        .agg(F.min_by("open", "start").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+             F.max_by("close", "start").alias("close"), F.sum("n").alias("tick_count"))
     )
 
 
