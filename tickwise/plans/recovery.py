@@ -72,10 +72,11 @@ def restore(spark: SparkSession, root: str, records: DataFrame, registry: DataFr
     folder = spark.read.parquet(f"{root}/complete").agg(F.max_by("folder", "finished_at")).first()[0]
     rows = spark.read.parquet(f"{folder}/rows")
     ticktable.create_tick_table(spark, table, location, with_imputed="time_imputed" in rows.columns, with_source=True)
+    ticktable.account_for(spark, table, rows)
     ticktable.append_ticks(spark, table, ticktable.laid_out(rows))
     later = read_topic(records, spark.read.parquet(f"{folder}/position"), group_id)
-    accepted = RC.typed_records(later, registry).where("reject_reason IS NULL")
-    ticktable.append_unseen(spark, table, accepted.select(*LOADED_COLUMNS, "partition", "offset"))
+    accepted = RC.typed_records(later, registry).where("reject_reason IS NULL").select(*LOADED_COLUMNS, "partition", "offset")
+    ticktable.append_unseen(spark, table, stage_table(accepted, "records-after-backup"))
 
 
 def recover_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
