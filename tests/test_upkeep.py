@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import same_rows, spark_rows
 from tests.conftest import data_dir
@@ -91,3 +92,29 @@ def test_only_a_repeated_load_reads_the_table(spark):
     assert reads_table(again) and again.count() == second.count()
     ticktable.append_ticks(spark, table, again)
     assert ticktable.unseen(spark, table, rows).isEmpty()
+
+
+def test_a_merge_that_broke_off_before_its_commit_adds_nothing_twice(spark, monkeypatch):
+    configure(spark)
+    base = data_dir("sf0.01")
+    topic, registry = (read_table(spark, base, t) for t in ("topic_records", "schema_versions"))
+    work, table, _ = tables.table_copy(spark, base, "broken_merge", with_source=True)
+
+    real = RC.typed_records
+
+    def without_some_sequences(*args):
+        typed = real(*args)
+        return typed.withColumn("sequence", F.when(F.col("offset") % 5 != 0, F.col("sequence")))
+
+    monkeypatch.setattr(RC, "typed_records", without_some_sequences)
+
+    def broken(*_):
+        raise OSError("the application was stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "_commit", broken)
+        with pytest.raises(OSError):
+            tables.merge_topic_job(spark, topic, registry, table, f"{work}/q", f"{work}/p")
+    merged = stored(spark, table)
+    tables.merge_topic_job(spark, topic, registry, table, f"{work}/q", f"{work}/p")
+    assert accepted(spark, base).where("sequence IS NULL").count() and same_rows(stored(spark, table), merged)

@@ -6,7 +6,6 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from tickwise.functions.joins import join_small
 from tickwise.functions.timeexpr import as_of_column, interval, utc_day
 from tickwise.operators import records as RC
 from tickwise.plans.sqlparts import AS_OF_SQL, TICK_COLUMNS_SQL, utc_day_sql
-from tickwise.session import configure, new_work_dir
+from tickwise.session import configure, new_work_dir, stage_table
 from tickwise.sources import ticktable
 from tickwise.sources.tables import newest_time, read_table, read_ticks
 from tickwise.sources.topic import read_topic
@@ -92,10 +91,11 @@ def merge_topic_job(spark: SparkSession, records: DataFrame, registry: DataFrame
     Among repeated keys in the topic only the earliest record by (timestamp, partition,
     offset) is inserted; NULL-sequence rows are always inserted. Only the days of inserted
     rows receive files. The merge commits the offsets it processed, so a rerun over the
-    same topic finds nothing new and changes nothing.
+    same topic finds nothing new and changes nothing. If the table keeps each row's place in
+    the topic, that also holds after a merge that broke off before its commit.
     """
     batch = _consume(records, progress_path, group_id)
-    typed = RC.typed_records(batch, registry).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = stage_table(RC.typed_records(batch, registry), "typed-records")
     RC.rejected_records(typed).write.mode("append").parquet(quarantine_path)
     ok = typed.where(F.col("reject_reason").isNull()).select(*TICK_COLUMNS, "day", "timestamp", "partition", "offset")
     keyed = ok.where(F.col("sequence").isNotNull())
@@ -108,13 +108,11 @@ def merge_topic_job(spark: SparkSession, records: DataFrame, registry: DataFrame
     stored_keys = spark.table(name).where(F.col("sequence").isNotNull()).select("product_id", "sequence")
     known = join_small(stored_keys, batch_keys, ["product_id", "sequence"], "left_semi")
     new = earliest.join(known.distinct(), ["product_id", "sequence"], "left_anti")
-    inserts = new.select(*TICK_COLUMNS, "day").unionByName(
-        ok.where(F.col("sequence").isNull()).select(*TICK_COLUMNS, "day")
-    )
-    try:
+    inserts = new.select(ok.drop("timestamp").columns).unionByName(ok.where(F.col("sequence").isNull()).drop("timestamp"))
+    if set(ticktable.SOURCE_COLUMNS) <= set(spark.table(name).columns):
+        ticktable.append_unseen(spark, name, stage_table(inserts, "merged-records"))
+    else:
         ticktable.append_ticks(spark, name, inserts)
-    finally:
-        typed.unpersist()
     _commit(batch, progress_path, group_id)
 
 
@@ -180,7 +178,7 @@ def maintain_tick_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_topic_into_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work, name, _ = table_copy(spark, tables_dir, "merge_topic_into_ticks")
+    work, name, _ = table_copy(spark, tables_dir, "merge_topic_into_ticks", with_source=True)
     merge_topic_job(spark, read_table(spark, tables_dir, "topic_records"),
                     read_table(spark, tables_dir, "schema_versions"), name,
                     f"{work}/quarantine", f"{work}/progress")
