@@ -7,7 +7,8 @@ per key. Late rows update their key, because nothing is dropped without a waterm
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,19 +22,25 @@ from tickwise.operators import analytics as A
 from tickwise.operators.filters import filter_products
 from tickwise.operators.topk import QUOTE_COLUMNS
 from tickwise.schemas import MINUTE_STATS_PRODUCTS, TICK_SCHEMA
+from tickwise.streaming.folding import folding_writer, read_folded
 from tickwise.streaming.sinks import (
-    batch_label, changelog_writer, latest_per_key, read_changelog, stream_token, write_batch,
+    batch_label, changelog_writer, latest_per_key, newest_rows, read_changelog, stream_token, write_batch,
 )
 
 DRAIN = {"availableNow": True}
 
 
 def run_update(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-               mode: str = "update") -> StreamingQuery:
-    """Start ``df`` writing each micro-batch's rows to the changelog at ``path``."""
+               mode: str = "update", keys: Sequence[str] | None = None) -> StreamingQuery:
+    """Start ``df`` writing each micro-batch's rows to the changelog at ``path``.
+
+    With ``keys``, what newer rows of the same key have replaced is folded away, so the
+    changelog is bounded by the number of keys.
+    """
+    writer = folding_writer(path, checkpoint, partial(newest_rows, keys=keys)) if keys else changelog_writer(path, checkpoint)
     return (
         df.writeStream.outputMode(mode)
-        .foreachBatch(changelog_writer(path, checkpoint))
+        .foreachBatch(writer)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or DRAIN))
         .start()
@@ -42,7 +49,7 @@ def run_update(df: DataFrame, path: str, checkpoint: str, trigger: dict | None =
 
 def current(spark: SparkSession, path: str, df: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Serving view of an update-mode changelog: the newest row per key."""
-    return latest_per_key(read_changelog(spark, path, df.schema), list(keys))
+    return latest_per_key(read_folded(spark, path, df.schema), list(keys))
 
 
 def minute_stats_stream(ticks: DataFrame, products=MINUTE_STATS_PRODUCTS, width: str = "1 minute",
@@ -79,25 +86,29 @@ def distinct_products_stream(ticks: DataFrame) -> DataFrame:
 LEG_SCHEMA = "time timestamp, num_price decimal(20,8), den_price decimal(20,8)"
 
 
+def greatest_legs(legs: DataFrame) -> DataFrame:
+    """One row per time with the greatest price of each leg, and the newest batch that had one."""
+    return legs.groupBy("time").agg(F.max("num_price").alias("num_price"), F.max("den_price").alias("den_price"), F.max("batch").alias("batch"))
+
+
 def run_cross_rate(ticks: DataFrame, path: str, checkpoint: str, numerator: str = "ETH-USD",
                    denominator: str = "BTC-USD", trigger: dict | None = None) -> StreamingQuery:
-    """Start keeping the greatest price of both products per time and micro-batch at ``path``.
+    """Start keeping the greatest price of both products per time at ``path``.
 
-    The stream holds no state, so a leg may arrive any time after the other.
+    The stream holds no state, so a leg may arrive any time after the other. Times whose
+    rows came in several batches are folded into one row each.
     """
-    token = stream_token(checkpoint)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(A.cross_rate(batch, numerator, denominator, None, None).drop("rate"), path, batch_label(token, batch_id))
+    def legs(batch: DataFrame) -> DataFrame:
+        return A.cross_rate(batch, numerator, denominator, None, None).drop("rate")
 
-    return ticks.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(**(trigger or DRAIN)).start()
+    return ticks.writeStream.foreachBatch(folding_writer(path, checkpoint, greatest_legs, legs)).option(
+        "checkpointLocation", checkpoint).trigger(**(trigger or DRAIN)).start()
 
 
 def current_cross_rate(spark: SparkSession, path: str) -> DataFrame:
     """Cross rate at identical times from the legs that have arrived."""
-    legs = read_changelog(spark, path, spark.createDataFrame([], LEG_SCHEMA).schema)
-    return legs.groupBy("time").agg(F.max("num_price").alias("num_price"), F.max("den_price").alias("den_price")).withColumn(
-        "rate", A.price_ratio("num_price", "den_price"))
+    legs = read_folded(spark, path, spark.createDataFrame([], LEG_SCHEMA).schema)
+    return greatest_legs(legs).drop("batch").withColumn("rate", A.price_ratio("num_price", "den_price"))
 
 
 def gauges_stream(ticks: DataFrame, products) -> DataFrame:

@@ -34,7 +34,7 @@ def _keyed(spark: SparkSession, tables_dir: str, purpose: str, build, keys, mode
     configure(spark)
     work = new_work_dir(spark, purpose)
     df = build(stream_ticks(spark, tables_dir))
-    _drain(SA.run_update(df, f"{work}/out", f"{work}/checkpoint", mode=mode))
+    _drain(SA.run_update(df, f"{work}/out", f"{work}/checkpoint", mode=mode, keys=keys))
     if keys is None:
         return read_changelog(spark, f"{work}/out", df.schema).drop("batch")
     return SA.current(spark, f"{work}/out", df, keys)

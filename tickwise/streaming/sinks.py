@@ -60,10 +60,15 @@ def read_changelog(spark: SparkSession, path: str, schema: StructType) -> DataFr
         return spark.createDataFrame([], full)
 
 
-def latest_per_key(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The row of the newest batch per key: the current value of an updated aggregate.
+def newest_rows(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row of the newest batch per key, with its batch label.
 
     ``row_number() == 1`` plans with a per-partition group limit before the shuffle.
     """
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
-    return changelog.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", BATCH_COLUMN)
+    return changelog.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def latest_per_key(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The current value of an updated aggregate per key: that of its newest batch."""
+    return newest_rows(changelog, keys).drop(BATCH_COLUMN)
