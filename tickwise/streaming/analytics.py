@@ -22,6 +22,7 @@ from tickwise.operators import analytics as A
 from tickwise.operators.filters import filter_products
 from tickwise.operators.topk import QUOTE_COLUMNS
 from tickwise.schemas import MINUTE_STATS_PRODUCTS, TICK_SCHEMA
+from tickwise.streaming.deliveries import first_deliveries
 from tickwise.streaming.folding import folding_writer, read_folded
 from tickwise.streaming.sinks import (
     batch_label, changelog_writer, latest_per_key, newest_rows, read_changelog, stream_token, write_batch,
@@ -206,13 +207,14 @@ def current_series(spark: SparkSession, series_path: str) -> DataFrame:
 def dedupe_stream(ticks: DataFrame, watermark: str | None = None) -> DataFrame:
     """Drop redelivered ticks from a stream, one row per (product_id, sequence).
 
-    Every key seen is remembered. ``watermark`` bounds that state for feeds whose rows are
-    never later than it: a row that is, first copy or not, is dropped. Rows without a
-    sequence number pass through unchanged.
+    The sequence numbers seen are remembered as ranges, so the state grows with the gaps
+    between them and a copy is known however late it comes. With ``watermark``, for feeds
+    whose rows are never later than it, keys are forgotten in time: a row that is later,
+    first copy or not, is dropped. Rows without a sequence number pass through unchanged.
     """
     keyed = ticks.where(F.col("sequence").isNotNull())
     if watermark:
         keyed = keyed.withWatermark("time", watermark).dropDuplicatesWithinWatermark(["product_id", "sequence"])
     else:
-        keyed = keyed.dropDuplicates(["product_id", "sequence"])
+        keyed = first_deliveries(keyed)
     return keyed.unionByName(ticks.where(F.col("sequence").isNull()))
