@@ -12,8 +12,8 @@ from tickwise.session import configure
 from tickwise.sources import ticktable
 from tickwise.sources.tables import read_table, read_ticks
 from tickwise.streaming import jobs
-from tickwise.streaming.ingest import start_table_load
-from tickwise.streaming.sources import stream_table
+from tickwise.streaming.ingest import start_table_load, stop_between_batches
+from tickwise.streaming.sources import stream_table, stream_topic
 
 
 def accepted(spark, base):
@@ -64,3 +64,22 @@ def test_unloaded_stretches(spark, monkeypatch):
             last = [r.partition, r.offset, r.offset, 1]
             want.append(last)
     assert want and sorted(map(tuple, want)) == sorted(map(tuple, monitoring.find_unloaded(spark, base).collect()))
+
+
+def test_a_stopped_load_goes_on_where_it_was(spark):
+    configure(spark)
+    base = data_dir("sf0.001")
+    work, table, ticks = tables.table_copy(spark, base, "stopped", with_source=True)
+    read_table(spark, base, "topic_records").repartitionByRange(5, "offset").write.parquet(f"{work}/landing")
+
+    def load(trigger):
+        return start_table_load(stream_topic(spark, f"{work}/landing", max_files_per_trigger=1), lambda: read_table(spark, base, "schema_versions"),
+                                table, f"{work}/quarantine", f"{work}/checkpoint", trigger)
+
+    stop_between_batches(load({"processingTime": "2 seconds"}), after=1)
+    spark.catalog.refreshTable(table)
+    want = ticks.count() + accepted(spark, base).count()
+    assert ticks.count() < spark.table(table).count() < want
+    load({"availableNow": True}).awaitTermination()
+    spark.catalog.refreshTable(table)
+    assert spark.table(table).count() == want

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,6 +89,22 @@ def start_table_load(records: DataFrame, registry: Callable[[], DataFrame], tabl
         **(trigger or DEFAULT_TRIGGER)).start()
 
 
+def stop_between_batches(query: StreamingQuery, after: int = 0, timeout_s: float = 120.0) -> None:
+    """Stop a load once ``after`` batches with rows, and the one under way, are written.
+
+    A load started again with the same checkpoint goes on behind them. After ``timeout_s``
+    the load is stopped where it is; the batch that breaks is then repeated.
+    """
+    deadline = time.time() + timeout_s
+    written = 0
+    while query.isActive and time.time() < deadline:
+        written = max(written, sum(p["numInputRows"] > 0 for p in query.recentProgress))
+        if written >= after and not query.status["isTriggerActive"]:
+            break
+        time.sleep(0.05)
+    query.stop()
+
+
 def read_loaded(spark: SparkSession, table_path: str) -> DataFrame:
     """The stream-loaded tick table with its loaded columns (batch labels dropped)."""
     schema = StructType([*TICK_SCHEMA.fields, StructField("time_imputed", BooleanType()), StructField("day", DateType())])
