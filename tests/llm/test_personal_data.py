@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 from tests.llm.rows import documents, with_clashing_names
 
@@ -23,7 +24,7 @@ def luhn(digits):
 
 def passes(kind, match):
     digits = re.sub(r"\D", "", match)
-    return {"email": lambda: True, "ip": lambda: all(int(p) <= 255 for p in match.split(".")),
+    return {"email": lambda: True, "ip": lambda: all(int(p.lstrip("0")[:4] or 0) <= 255 for p in match.split(".")),
             "card": lambda: 13 <= len(digits) <= 19 and luhn(digits), "phone": lambda: 9 <= len(digits) <= 15}[kind]()
 
 
@@ -58,3 +59,14 @@ def test_rows_and_long_runs(spark):
     found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in P.personal_data_spans(docs).collect()}
     assert found == {i: brute(t) for i, t in enumerate(texts)}
     assert P.personal_data_spans(docs.limit(0)).count() == 0
+
+
+def test_time_grows_with_the_length_of_a_run():
+    for text, spans in [
+        ("9" * 1_000_000, []), ("a" * 1_000_000 + "@", []), ("a@" * 300_000, []), ("a@b" * 300_000, []), ("1." * 300_000 + "x", None),
+        ("+1" + "(" * 1_000_000, []), ("1.2.3." + "0" * 5000 + "7", [("ip", 0, 5007)]), ("1.2.3." + "9" * 5000, []),
+    ]:
+        began = time.perf_counter()
+        found = base(text)
+        assert time.perf_counter() - began < 10
+        assert spans is None or [f for f in found if f[0] != "card"] == spans

@@ -64,3 +64,18 @@ def test_chunked_framing():
 def test_empty_table(spark, tmp_path):
     W.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "e"))
     assert W.read_archive(spark, str(tmp_path / "e")).count() == 0
+
+
+def test_every_row_comes_back_whatever_its_id(spark, tmp_path):
+    long = "y" * 150_000
+    rows = [(None, "u", "a"), (None, "u", "b"), (None, "u", long), (4, "u", long), (4, "u", long), (4, "u", "c"), (5, "u", "c"), (6, None, None)]
+    path = tmp_path / "pages.parquet"
+    spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3).write.parquet(str(path))
+    got = W.archived_pages(spark, str(tmp_path)).collect()
+    want = []
+    for i, _, html in rows:
+        body = (html or "").encode()
+        want.append((i, len(body), base64.b32encode(hashlib.sha1(body).digest()).decode()))
+    assert sorted((tuple(r[:3]) for r in got), key=str) == sorted(want, key=str)
+    assert sorted((r.page_id, r.refers_to) for r in got if r.record_type == "revisit" and r.page_id) == [(4, 4), (5, 4)]
+    assert [r.refers_to for r in got if r.record_type == "revisit" and not r.page_id] == [4]

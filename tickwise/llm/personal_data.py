@@ -17,9 +17,10 @@ from tickwise.sources.tables import read_table
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "account", "address")
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-EMAIL_RUN = re.compile(r"[A-Za-z0-9._%+@-]*")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# Possessive repeats and fixed starts keep each search in proportion to the text it reads.
+LOCAL_PART = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-"
+DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 IP_RUN = re.compile(r"[0-9.]*")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 CARD_RUN = re.compile(r"[0-9\x20-]*")
@@ -51,8 +52,7 @@ def digits_of(text: str) -> str:
 
 
 VALID = {
-    "email": lambda m: True,
-    "ip": lambda m: all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.split(".")),
+    "ip": lambda m: all(len(d := p.lstrip("0")) <= 3 and int(d or 0) <= 255 for p in m.split(".")),
     "card": lambda m: 13 <= len(d := digits_of(m)) <= 19 and luhn(d),
     "phone": lambda m: 9 <= len(digits_of(m)) <= 15,
 }
@@ -109,7 +109,12 @@ def find_spans(text: str, cues: ahocorasick.Automaton) -> list[tuple[str, int, i
             parse("ip", last, IP_RUN, IP)
             parse("card", last, CARD_RUN, CARD)
         elif cue == "email":
-            parse("email", last, EMAIL_RUN, EMAIL)
+            before = text[done["email"]:last]
+            start = done["email"] + len(before.rstrip(LOCAL_PART))
+            m = DOMAIN.match(text, last + 1) if start < last else None
+            if m:
+                found["email"].append((start, m.end()))
+            done["email"] = m.end() if m else last + 1
         elif cue == "phone":
             if last >= done["phone"] and (m := PHONE.match(text, last)):
                 done["phone"] = m.end()

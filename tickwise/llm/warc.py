@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.functions.joins import join_small
 from tickwise.functions.parallel import spread_for_cpu
 from tickwise.llm.shared import small_batches, stage_table
 from tickwise.session import new_work_dir
@@ -80,7 +81,9 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     smallest id is stored as ``response`` and the others as ``revisit`` records that refer
     to it; shorter payloads are always stored. Bodies use chunked transfer framing; long
     blocks are split into segments. A NULL html is an empty payload, a NULL url an empty
-    address. Ids must be unique and not NULL. Other columns are ignored.
+    address. Every row gets a record: one whose id is NULL or repeated is told apart by a
+    number in its record id (``page_of`` reads the page's id from it). Of equal payloads with
+    one id, any may be the response. Other columns are ignored.
 
     Spark writes each record with the two line ends
     that close it, so any storage Spark can write to will do. With ``compression="gzip"`` the files take
@@ -88,13 +91,19 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     """
     small_batches(pages.sparkSession)
     payload = F.coalesce(F.col(html_col).cast("binary"), F.lit(b""))
-    rows = spread_for_cpu(pages.select(F.col(id_col).cast("string").alias("id"), F.col(id_col).alias("key"),
-                                       F.col(url_col).alias("url"), payload.alias("body")))
+    rows = pages.select(F.col(id_col).alias("key"), F.monotonically_increasing_id().alias("row"),
+                        F.col(url_col).alias("url"), payload.alias("body"))
+    repeated = pages.groupBy(F.col(id_col).alias("key")).count().where("count > 1").select("key", F.lit(True).alias("repeated"))
+    rows = join_small(rows, repeated, "key", "left")
+    name = F.coalesce(F.col("key").cast("string"), F.lit(""))
+    numbered = F.concat(name, F.lit(":row:"), F.col("row").cast("string"))
+    rows = spread_for_cpu(rows.withColumn("id", F.when(F.col("key").isNull() | F.col("repeated"), numbered).otherwise(name)))
     rows = rows.withColumns({"digest": base32_sha1(F.col("body")), "bytes": F.octet_length("body").cast("long")})
     first = rows.where(F.col("bytes") >= min_revisit_bytes).groupBy("digest", "bytes").agg(
-        F.min("key").alias("first"), F.count("*").alias("copies")).where("copies > 1").select("digest", "first")
+        F.min(F.struct(F.col("key").isNull(), "key", "id")).alias("least"), F.count("*").alias("copies")).where("copies > 1").select(
+            "digest", F.col("least.id").alias("first"))
     rows = rows.join(first, "digest", "left").withColumn(
-        "revisit", F.coalesce((F.col("first") != F.col("key")) & (F.col("bytes") >= min_revisit_bytes), F.lit(False)))
+        "revisit", F.coalesce((F.col("first") != F.col("id")) & (F.col("bytes") >= min_revisit_bytes), F.lit(False)))
     rows = recode(rows.withColumn("body", F.when(~F.col("revisit"), F.col("body"))), "body", encode_chunked)
 
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
@@ -213,16 +222,20 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return recode(whole, "block", http_payload).withColumnRenamed("block", "payload")
 
 
+def page_of(record: str) -> Column:
+    """The page id, a whole number, in a record id; NULL if the page had none."""
+    return F.nullif(F.regexp_extract(record, r"^<urn:page:(-?\d*)(:row:\d+)?>$", 1), F.lit("")).cast("long")
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages, read the archive back, and report each page's payload and record."""
     path = new_work_dir(spark, "warc")
     write_archive(read_table(spark, tables_dir, "pages"), path, compression="gzip")
-    number = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1)
     read = stage_table(read_archive(spark, path).select(
-        number("record_id").cast("long").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
-        base32_sha1(F.col("payload")).alias("payload_digest"), "record_type",
-        F.when(F.col("refers_to").isNotNull(), number("refers_to").cast("long")).alias("refers_to")), "warc-payloads")
+        "record_id", F.octet_length("payload").cast("long").alias("payload_bytes"),
+        base32_sha1(F.col("payload")).alias("payload_digest"), "record_type", "refers_to"), "warc-payloads")
     stored = read.where("refers_to IS NULL")
-    origin = stored.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
-    revisits = read.where("refers_to IS NOT NULL").select("page_id", "record_type", "refers_to").join(origin, "refers_to", "left")
-    return stored.union(revisits.select(stored.columns))
+    origin = stored.select(F.col("record_id").alias("refers_to"), "payload_bytes", "payload_digest")
+    revisits = read.where("refers_to IS NOT NULL").select("record_id", "record_type", "refers_to").join(origin, "refers_to", "left")
+    return stored.union(revisits.select(stored.columns)).select(
+        page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_of("refers_to").alias("refers_to"))
