@@ -48,3 +48,13 @@ def test_odd_rows(spark):
     assert all((s > 0.5) == ("vile" in (texts[i] or "").lower()) for i, s in found.items() if i is not None)
     assert T.toxicity_scores(docs, labels.limit(0)).where("score between 0 and 1").count() == len(texts) + 1
     assert T.toxicity_scores(docs.limit(0), labels).count() == 0
+
+
+def test_one_marking_word_does_not_condemn_a_long_text(spark):
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(3000)}" for _ in range(60)) + " vile" * (3 * (i % 3 == 0)) for i in range(90)]
+    long = " ".join(f"w{i}" for i in range(1500))
+    docs = documents(spark, [*texts, long, long + " vile", texts[1] + " vile vile vile"])
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(90)], "id long, toxic int")
+    scores = {r.doc_id: r.score for r in T.toxicity_scores(docs, labels).collect()}
+    assert scores[90] < T.TOXIC_FROM and scores[91] < T.TOXIC_FROM < scores[92]

@@ -23,6 +23,9 @@ MAX_EXAMPLES = 20_000
 # word and label, and in toxic examples for the most part; the strongest so many.
 MIN_EXAMPLES, MIN_CHI_SQUARE, MAX_WORDS = 5, 25.0, 4_000
 NEIGHBOURS = 15
+# What every other word of a text weighs in the length of its vector, and the weight of the
+# base rate beside the neighbours' votes.
+ORDINARY_WEIGHT, BASE_WEIGHT = 0.65, 0.5
 TOXIC_FROM = 0.3
 BLOCK = 64
 
@@ -38,12 +41,12 @@ class ExampleIndex:
     """
 
     def __init__(self, idf: np.ndarray, examples: list[tuple]):
-        """``examples``: (words, counts, rows, toxic rows, one id) per distinct vector."""
+        """``examples``: (words, counts, rows, toxic rows, one id, length of other words) per distinct vector."""
         self.idf = idf
         plain = [e for e in examples if not len(e[0])]
         rows, toxic = sum(e[2] for e in plain), sum(e[3] for e in plain)
         self.base = (toxic + 0.5) / (rows + 1)
-        vectors = [(*self.vector(np.array(e[0]), np.array(e[1])), e) for e in examples if len(e[0])]
+        vectors = [(*self.vector(np.array(e[0]), np.array(e[1]), *e[5:]), e) for e in examples if len(e[0])]
         vectors.sort(key=lambda v: (int(v[0][np.argmax(v[1])]), v[0].tolist(), v[1].tolist()))
         self.rows = np.array([v[2][2] for v in vectors], dtype=float)
         self.toxic = np.array([v[2][3] for v in vectors], dtype=float)
@@ -61,9 +64,10 @@ class ExampleIndex:
             self.most[w, b] = np.nextafter(np.float32(max(x)), np.float32(2))
         self.nearest = lru_cache(maxsize=20_000)(self._nearest)
 
-    def vector(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def vector(self, words: np.ndarray, counts: np.ndarray, others: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """The words' weights in a vector of length one that also holds ``others``."""
         weights = (1 + np.log(counts)) * self.idf[words]
-        return words, weights / np.linalg.norm(weights)
+        return words, weights / np.sqrt(weights @ weights + others * ORDINARY_WEIGHT ** 2)
 
     def _nearest(self, words: tuple, counts: tuple) -> list[tuple[float, int]]:
         """The ``NEIGHBOURS`` entries of highest cosine above zero, nearest first."""
@@ -81,15 +85,20 @@ class ExampleIndex:
             best = sorted(best, key=lambda x: (-x[0], x[1]))[:NEIGHBOURS]
         return best
 
-    def score(self, words: tuple, counts: tuple) -> tuple[float, list[tuple[float, int]]]:
+    def score(self, words: tuple, counts: tuple, others: float = 0.0) -> tuple[float, list[tuple[float, int]]]:
         """Votes of the neighbours, weighted by squared cosine, with the share of toxic rows
-        among examples without any of the words as one more vote."""
+        among examples without any of the words as one more vote.
+
+        The text's other words shorten all its cosines alike, so they don't change who is nearest.
+        """
         near = self.nearest(words, counts) if words else []
+        if near and others:
+            share = np.linalg.norm(self.vector(np.array(words), np.array(counts), others)[1])
+            near = [(c * float(share), n) for c, n in near]
         at = [n for _, n in near]
         weight = np.array([c * c for c, _ in near]) * np.log1p(self.rows[at])
         share = self.toxic[at] / self.rows[at]
-        rest = 0.25
-        return float((weight @ share + rest * self.base) / (weight.sum() + rest)), near
+        return float((weight @ share + BASE_WEIGHT * self.base) / (weight.sum() + BASE_WEIGHT)), near
 
 
 def telling_words(examples: DataFrame) -> list[bytes]:
@@ -119,10 +128,13 @@ def telling_words(examples: DataFrame) -> list[bytes]:
     return [bytes(r.word) for r in rows.select("word", chi.alias("chi")).orderBy(F.desc("chi"), "word").limit(MAX_WORDS).collect()]
 
 
-def word_counts(text: bytes | None, place: dict[bytes, int]) -> tuple[tuple[int, ...], tuple[int, ...]]:
-    """The numbers of the telling words in a text, rising, and how often each occurs."""
-    held = sorted(Counter(place[w] for w in words_of(text or b"") if w in place).items())
-    return tuple(w for w, _ in held), tuple(n for _, n in held)
+def word_counts(text: bytes | None, place: dict[bytes, int]) -> tuple[tuple[int, ...], tuple[int, ...], float]:
+    """The numbers of the telling words in a text, rising, how often each occurs, and the
+    squared length of the vector of all other words."""
+    words = Counter(words_of(text or b""))
+    held = sorted((place[w], words.pop(w)) for w in words.keys() & place.keys())
+    others = 1 + np.log(np.fromiter(words.values(), float, len(words)))
+    return tuple(w for w, _ in held), tuple(n for _, n in held), float(others @ others)
 
 
 class Examples:
@@ -144,14 +156,18 @@ class Examples:
             for batch in batches:
                 found = [word_counts(t, place) for t in batch.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0), pa.array([w for w, _ in found], pa.list_(pa.int32())),
-                    pa.array([n for _, n in found], pa.list_(pa.int32()))], ["id", "words", "counts"])
+                    batch.column(0), pa.array([w for w, _, _ in found], pa.list_(pa.int32())),
+                    pa.array([n for _, n, _ in found], pa.list_(pa.int32())), pa.array([o for _, _, o in found], pa.float64())],
+                    ["id", "words", "counts", "others"])
 
-        vectors = stage_table(spread_for_cpu(rows).mapInArrow(count, f"id {kind}, words array<int>, counts array<int>"), "toxicity-vectors")
+        vectors = stage_table(spread_for_cpu(rows).mapInArrow(count, f"id {kind}, words array<int>, counts array<int>, others double"), "toxicity-vectors")
         total = vectors.count()
         held = dict(vectors.select(F.explode("words").alias("w")).groupBy("w").count().collect())
         idf = np.log((total + 1) / (np.array([held.get(i, 0) for i in range(len(words))], dtype=float) + 1)) + 1
-        examples = vectors.join(chosen, "id").groupBy("words", "counts").agg(F.count("*"), F.sum("toxic"), F.min("id"))
+        # Examples without telling words only count towards the base rate, so they are one entry.
+        others = F.when(F.size("words") > 0, F.col("others")).otherwise(0.0).alias("others")
+        examples = vectors.join(chosen, "id").groupBy("words", "counts", others).agg(F.count("*"), F.sum("toxic"), F.min("id")).select(
+            "words", "counts", "count(1)", "sum(toxic)", "min(id)", "others")
         self.vectors, self.number = vectors, number
         self.index = spark.sparkContext.broadcast((idf, [tuple(r) for r in examples.collect()]))
 
@@ -161,10 +177,11 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     """``(id, score, evidence)`` per row of ``docs``: likeness to labelled toxic examples.
 
     ``labels`` (``id``, ``toxic`` 0 or 1) names rows of ``docs`` to learn from; at most
-    ``max_examples`` are used, chosen by a hash of the id. The words of the vectors are those
-    that mark toxic examples; their document frequencies are counted over all of ``docs``.
-    Each text is compared by exact cosine with all examples, and the nearest vote by
-    likeness. ``evidence`` lists the nearest ones (id, cosine, share of toxic rows).
+    ``max_examples`` are used, chosen by a hash of the id. A text's vector holds all its words.
+    Texts are likened by those that mark toxic examples, whose document frequencies are counted
+    over all of ``docs``; the others add to the vector's length, so a marking word weighs less
+    the more it is surrounded by. Each text is compared by exact cosine with all examples, and
+    the nearest vote by likeness. ``evidence`` lists the nearest ones (id, cosine, share of toxic rows).
 
     A text without such words, empty or NULL, gets the share of toxic rows among examples
     without them. Labels that are NULL or name no row are ignored, of several for one id the
@@ -177,7 +194,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     def score(batches):
         search = ExampleIndex(*index.value)
         for batch in batches:
-            out = [search.score(tuple(w), tuple(n)) for w, n in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+            out = [search.score(tuple(w), tuple(n), o) for w, n, o in zip(*(c.to_pylist() for c in batch.columns[1:]))]
             near = [[{"id": search.ids[n], "cosine": c, "toxic": search.toxic[n] / search.rows[n]} for c, n in e[:3]] for _, e in out]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([s for s, _ in out], pa.float64()),
