@@ -1,4 +1,6 @@
+import random
 import re
+import tracemalloc
 
 from pyspark.sql import functions as F
 from tests.llm.rows import documents, with_clashing_names
@@ -60,3 +62,13 @@ def test_contaminated_documents_go(spark):
 def test_spans_are_cut_from_the_text():
     assert D.remove_hit_text("Keep this. Short ITEM, here! And this.", [(2, 5)]) == "Keep this. ! And this."
     assert D.remove_hit_text(None, []) is None
+
+
+def test_the_index_takes_no_more_than_is_reckoned_with():
+    rng = random.Random(6)
+    items = [(str(i), " ".join(f"w{rng.randrange(20_000)}" for _ in range(rng.randrange(400))).encode()) for i in range(1500)]
+    tracemalloc.start()
+    index = D.WindowIndex(items, 13)
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert index.windows and held <= sum(D.index_bytes(t) for _, t in items)

@@ -42,7 +42,6 @@ def test_ids_are_those_of_the_tokenizer_file():
     with open(FILE, encoding="utf-8") as f:
         encoder = P.Encoder(f.read())
     plain = Tokenizer.from_file(FILE)
-    plain.encode_special_tokens = True
     for text in ["", "Hello, wörld!\n\n  it's <|endoftext|> 12345 ", "a" * 9000, " " * 5000 + "x", "日本語 テキスト \x00", "'S it'LL 3½ ²"]:
         assert encoder.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
 

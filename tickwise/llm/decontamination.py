@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +16,10 @@ from tickwise.sources.tables import read_table
 WINDOW_WORDS = 13
 # A document is contaminated when at least one word in this many lies in a benchmark window.
 CONTAMINATED_ONE_IN = 20
-# Benchmark text broadcast at once, in bytes; a larger benchmark is searched in several passes.
-BROADCAST_BYTES = 16_000_000
+# Size of the index broadcast at once, in bytes; a larger benchmark is searched in several passes.
+BROADCAST_BYTES = 128_000_000
+# What the index holds per window, and per distinct word beside the word itself.
+WINDOW_BYTES, WORD_BYTES_HELD = 16, 180
 
 # Words are runs of ASCII letters and digits and of all bytes above ASCII, in lower case.
 WORD_BYTES = bytes(
@@ -37,55 +38,63 @@ def words_of(text: bytes) -> list[bytes]:
 class WindowIndex:
     """Hash set of the word windows of benchmark items.
 
-    ``exact`` maps each window, as word numbers, to the items that hold it. ``hashes`` has
-    the rolling hashes of all windows by length, to find candidates in whole documents.
+    The items' words are kept once, as numbers in one row. For each window length there are
+    the rolling hashes of all windows, sorted, and beside each its place in that row, where
+    the words can be compared and the item looked up.
     """
 
     def __init__(self, items: list[tuple[str, bytes]], window_words: int):
         self.numbers: dict[bytes, int] = {}
-        windows = defaultdict(set)
-        for item, text in items:
-            words = words_of(text)
-            row = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words]
-            size = min(window_words, len(row))
-            for i in range(len(row) - size + 1 if size else 0):
-                windows[tuple(row[i:i + size])].add(item)
-        self.exact = {w: sorted(found) for w, found in windows.items()}
-        by_length = defaultdict(list)
-        for w in self.exact:
-            by_length[len(w)].append(w)
-        self.hashes = {n: np.unique(self._rolling(np.array(ws, dtype=np.uint64).ravel(), n)[::n])
-                       for n, ws in by_length.items()}
+        rows = [[self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text)] for _, text in items]
+        self.items = [item for item, _ in items]
+        self.ends = np.cumsum([len(r) for r in rows])
+        self.row = np.fromiter((n for r in rows for n in r), np.uint32, sum(map(len, rows)))
+        lengths = np.array([min(window_words, len(r)) for r in rows], dtype=np.int64)
+        self.windows = {}
+        for size in np.unique(lengths[lengths > 0]).tolist():
+            at = np.concatenate([np.arange(end - len(rows[i]), end - size + 1, dtype=np.uint32)
+                                 for i, end in enumerate(self.ends.tolist()) if lengths[i] == size])
+            hashes = self.rolled(self.row, at, size)
+            order = np.argsort(hashes, kind="stable")
+            self.windows[size] = hashes[order], at[order]
 
     @staticmethod
-    def _rolling(numbers: np.ndarray, size: int) -> np.ndarray:
-        out = np.zeros(len(numbers) - size + 1, dtype=np.uint64)
+    def rolled(row: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+        """Hashes of the windows of ``size`` words that begin at the places ``at``."""
+        out = np.zeros(len(at), dtype=np.uint64)
         for i in range(size):
-            out = (out + numbers[i:len(numbers) - size + 1 + i]) * MIX
+            out = (out + row[at + i]) * MIX
         return out
 
     def find(self, text: bytes) -> tuple[int, list[tuple[int, int]], list[str]]:
         """Word count, merged word ranges inside benchmark windows, and the items found."""
         words = words_of(text)
         number = self.numbers.get
-        row = np.array([number(w, 0) for w in words], dtype=np.uint64)
+        row = np.array([number(w, 0) for w in words], dtype=np.uint32)
         unknown = np.concatenate([[0], np.cumsum(row == 0)])
         ranges, items = [], set()
-        for size, hashes in self.hashes.items():
+        for size, (hashes, places) in self.windows.items():
             if len(row) < size:
                 continue
             at = np.flatnonzero(unknown[size:] == unknown[:-size])
             if not len(at):
                 continue
-            rolled = np.zeros(len(at), dtype=np.uint64)
-            for i in range(size):
-                rolled = (rolled + row[at + i]) * MIX
-            place = np.minimum(np.searchsorted(hashes, rolled), len(hashes) - 1)
-            for i in at[hashes[place] == rolled].tolist():
-                if found := self.exact.get(tuple(row[i:i + size].tolist())):
+            rolled = self.rolled(row, at, size)
+            first = np.minimum(np.searchsorted(hashes, rolled), len(hashes) - 1)
+            hit = hashes[first] == rolled
+            last = np.searchsorted(hashes, rolled[hit], "right")
+            for i, a, b in zip(at[hit].tolist(), first[hit].tolist(), last.tolist()):
+                same = (self.row[places[a:b, None] + np.arange(size)] == row[i:i + size]).all(axis=1)
+                if same.any():
                     ranges.append((i, i + size))
-                    items.update(found)
-        return len(words), merge_ranges(ranges), sorted(items)
+                    items.update(np.searchsorted(self.ends, places[a:b][same], "right").tolist())
+        return len(words), merge_ranges(ranges), sorted({self.items[i] for i in items})
+
+
+def index_bytes(text: bytes) -> int:
+    """About what an item adds to the index, if no other has its words."""
+    words = words_of(text)
+    return WINDOW_BYTES * len(words) + sum(WORD_BYTES_HELD + len(w) for w in set(words))
 
 
 def merge_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -100,15 +109,16 @@ def merge_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def benchmark_slices(benchmark: DataFrame, item_col: str, text_col: str, limit: int):
-    """Items as lists ``(item, text)`` of at most ``limit`` text bytes (or one item) each."""
+    """Items as lists ``(item, text)`` whose index takes at most ``limit`` bytes, or one item each."""
     held, size = [], 0
     rows = benchmark.select(F.col(item_col).cast("string"), F.col(text_col).cast("binary"))
     for item, text in rows.where(F.col(text_col).isNotNull() & F.col(item_col).isNotNull()).toLocalIterator():
-        if held and size + len(text) > limit:
+        more = index_bytes(bytes(text))
+        if held and size + more > limit:
             yield held
             held, size = [], 0
         held.append((item, bytes(text)))
-        size += len(text)
+        size += more
     if held:
         yield held
 

@@ -49,25 +49,25 @@ class Encoder:
     """Token ids of texts by a byte-level BPE file of the ``tokenizers`` library.
 
     Ranks are read from the file and run by ``tiktoken``, which gives the same ids several
-    times faster. Names of special tokens in a text are ordinary text.
+    times faster. Texts that name a special token are left to ``tokenizers``, which gives
+    the name that token's id.
     """
 
     def __init__(self, definition: str):
         model = json.loads(definition)
-        special = {t["content"] for t in model["added_tokens"]}
+        self.special = special = {t["content"] for t in model["added_tokens"]}
         characters = byte_characters()
         ranks = {bytes(characters[c] for c in token): i for token, i in model["model"]["vocab"].items()
                  if token not in special}
         self.fast = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.whole = Tokenizer.from_str(definition)
-        self.whole.encode_special_tokens = True
         # Tokens after which a sentence or line is over.
         self.closing = np.zeros(max(ranks.values()) + 2, dtype=bool)
         for token, i in ranks.items():
             self.closing[i] = token[-1:] in b".!?\n" or token.rstrip()[-1:] in (b".", b"!", b"?")
 
     def encode(self, text: str) -> np.ndarray:
-        if LONG_RUN.search(text):
+        if LONG_RUN.search(text) or any(name in text for name in self.special):
             return np.array(self.whole.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
         return np.array(self.fast.encode_ordinary(text), dtype=np.uint32)
 

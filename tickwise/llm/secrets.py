@@ -131,7 +131,9 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
     occurs several times, in repeated rows too, is reported each time.
     """
     words = stage_table(dictionary(docs, text_col), "dictionary")
-    found = stage_table(features(candidates(docs, id_col, text_col, path_col), words), "secret-candidates")
+    # Written before the features, which use them twice, so that texts are searched once.
+    found = stage_table(candidates(docs, id_col, text_col, path_col), "secret-matches")
+    found = stage_table(features(found, words), "secret-candidates")
     reviewed = features(labelled.withColumn("after", F.lit("")), words) if labelled is not None else \
         found.withColumn("label", labels_by_form()).where("label IS NOT NULL")
     forest = train(reviewed)
