@@ -49,3 +49,17 @@ def test_repeated_and_null_ids_and_empty_tables(spark):
     found = sorted(((r.vec_id, r.n_links, r.component_id) for r in E.near_vectors(spark.createDataFrame(rows, schema)).collect()), key=str)
     assert found == [(1, 1, 1), (1, 1, 1), (4, 0, 4), (None, 0, None)]
     assert E.near_vectors(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_wide_vectors_are_found_too(spark):
+    rng = np.random.default_rng(5)
+    rows, pairs = [], 0
+    for n in (64, 384, 768, 1024):
+        x, y = (rng.normal(size=(150, n)) for _ in range(2))
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        y -= (y * x).sum(axis=1, keepdims=True) * x
+        y = 0.901 * x + np.sqrt(1 - 0.901 ** 2) * y / np.linalg.norm(y, axis=1, keepdims=True)
+        rows += [(len(rows) + i, v.tolist()) for i, v in enumerate([*x, *y])]
+    found = {r.vec_id: r.n_links for r in E.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    for k in range(4):
+        assert sum(found[300 * k + i] for i in range(150)) >= 0.95 * 150

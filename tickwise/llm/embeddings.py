@@ -17,8 +17,9 @@ from tickwise.sources.tables import read_table
 
 MIN_COSINE = 0.9
 RECALL = 0.98
-# Directions of the projections, those a vector leads in that are combined, and how many at a time.
-DIRECTIONS, LEADING, COMBINED = 128, 10, 4
+# Directions of the projections, those a vector leads in that are combined, and how many at a
+# time. Wide vectors share fewer of their leading directions, so for them fewer are combined.
+DIRECTIONS, LEADING, COMBINED = 128, 10, (4, 3, 2, 1)
 # Half width of a query's window, in standard deviations of the difference between two
 # projections of a pair at the least cosine.
 WINDOW = 3.0
@@ -34,38 +35,44 @@ def directions(dimensions: int) -> np.ndarray:
     return np.vstack([rows, -rows])
 
 
-def projections(vectors: np.ndarray, axes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def projections(vectors: np.ndarray, axes: np.ndarray, combined: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys and values of the projections in whose upper end each unit vector lies.
 
-    A projection goes along the sum of ``COMBINED`` directions. A vector is far out on those
+    A projection goes along the sum of ``combined`` directions. A vector is far out on those
     that combine its ``LEADING`` directions, and near vectors share many of them; all other
     projections say little about it and are left out.
     """
     along = vectors @ axes.T
     lead = np.sort(np.argsort(-along, axis=1, kind="stable")[:, :LEADING], axis=1)
-    chosen = np.array(list(combinations(range(lead.shape[1]), COMBINED)))
+    chosen = np.array(list(combinations(range(lead.shape[1]), combined)))
     parts = lead[:, chosen]
-    keys = reduce(lambda k, i: k * len(axes) + parts[:, :, i], range(COMBINED), np.zeros(parts.shape[:2], dtype=np.int64))
-    return keys, np.take_along_axis(along[:, None, :], parts, axis=2).sum(axis=2) / np.sqrt(COMBINED)
+    keys = reduce(lambda k, i: k * len(axes) + parts[:, :, i], range(combined), np.zeros(parts.shape[:2], dtype=np.int64))
+    return keys, np.take_along_axis(along[:, None, :], parts, axis=2).sum(axis=2) / np.sqrt(combined)
 
 
 def window_width(dimensions: int, min_cosine: float) -> float:
     return WINDOW * np.sqrt((2 - 2 * min_cosine) / dimensions)
 
 
-def least_collisions(dimensions: int, min_cosine: float, recall: float = RECALL) -> int:
-    """The highest count of collisions that ``recall`` of pairs at ``min_cosine`` reach."""
+def least_collisions(dimensions: int, min_cosine: float, recall: float = RECALL) -> tuple[int, int]:
+    """How many directions to combine, and the count of collisions that ``recall`` of pairs at ``min_cosine`` reach.
+
+    The most directions are taken with which that many pairs meet at all.
+    """
     rng, axes = np.random.default_rng(1), directions(dimensions)
     x, y = (rng.normal(size=(CALIBRATION_PAIRS, dimensions)) for _ in range(2))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     y -= (y * x).sum(axis=1, keepdims=True) * x
     y = min_cosine * x + np.sqrt(1 - min_cosine ** 2) * y / np.linalg.norm(y, axis=1, keepdims=True)
-    (kx, vx), (ky, vy), width = projections(x, axes), projections(y, axes), window_width(dimensions, min_cosine)
-    counts = np.zeros(CALIBRATION_PAIRS, dtype=int)
-    for i in range(CALIBRATION_PAIRS):
-        _, a, b = np.intersect1d(kx[i], ky[i], assume_unique=True, return_indices=True)
-        counts[i] = (np.abs(vx[i, a] - vy[i, b]) <= width).sum()
-    return max(1, int(np.quantile(counts, 1 - recall, method="lower")))
+    for combined in COMBINED:
+        (kx, vx), (ky, vy), width = projections(x, axes, combined), projections(y, axes, combined), window_width(dimensions, min_cosine)
+        counts = np.zeros(CALIBRATION_PAIRS, dtype=int)
+        for i in range(CALIBRATION_PAIRS):
+            _, a, b = np.intersect1d(kx[i], ky[i], assume_unique=True, return_indices=True)
+            counts[i] = (np.abs(vx[i, a] - vy[i, b]) <= width).sum()
+        if least := int(np.quantile(counts, 1 - recall, method="lower")):
+            return combined, least
+    return combined, 1
 
 
 def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -103,14 +110,14 @@ def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
                 at = np.array([i for i, v in enumerate(vectors) if len(v) == n])
                 x = np.array([vectors[i] for i in at])
                 x /= np.abs(x).max(axis=1, keepdims=True)
-                keys, values = projections(x / np.linalg.norm(x, axis=1, keepdims=True), axes[n])
+                keys, values = projections(x / np.linalg.norm(x, axis=1, keepdims=True), axes[n], least[n][0])
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.full(keys.size, n, dtype=np.int32)), pa.array(keys.ravel()), pa.array(values.ravel()),
                     pa.array(np.repeat(nodes[at], keys.shape[1]))], ["size", "key", "value", "node"])
 
     entries = spread_for_cpu(points.select(F.col("node").cast("long"), "v")).mapInArrow(enter, "size int, key long, value double, node long")
     width = reduce(lambda c, n: c.when(F.col("size") == n, float(window_width(n, min_cosine))), sizes, F.when(F.lit(False), 0.0))
-    count = reduce(lambda c, n: c.when(F.col("size") == n, least[n]), sizes, F.when(F.lit(False), 0))
+    count = reduce(lambda c, n: c.when(F.col("size") == n, least[n][1]), sizes, F.when(F.lit(False), 0))
     entries = stage_table(entries, "projections")
     other = entries.select("size", "key", F.col("value").alias("near"), F.col("node").alias("b"))
     met = entries.withColumnRenamed("node", "a").join(other, ["size", "key"]).where((F.col("a") < F.col("b")) & (F.abs(F.col("value") - F.col("near")) <= width))
