@@ -56,7 +56,8 @@ def settled_salt(texts: DataFrame, size: int) -> int:
 def with_names(parts: DataFrame) -> DataFrame:
     """``parts`` with the integer ``name`` that equal pairs ``(x, y)``, and only they, share."""
     names = parts.select("x", "y").distinct().orderBy("x", "y").withColumn("name", F.monotonically_increasing_id())
-    return parts.join(names, ["x", "y"]).drop("x", "y")
+    # Written first: Spark splits a pair that very many texts share only between plain sides of a join.
+    return parts.join(stage_table(names, "block-names"), ["x", "y"]).drop("x", "y")
 
 
 def text_identities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -102,7 +103,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     rows = text_identities(docs, id_col, text_col, block_bytes)
     best = F.min(F.struct((-F.col("chars")).alias("fewer"), F.col("id").isNull().alias("nameless"), "id", "row"))
-    groups = rows.groupBy("level", "name").agg(F.count(F.lit(1)).alias("group_size"), best.alias("best"))
+    groups = stage_table(rows.groupBy("level", "name").agg(F.count(F.lit(1)).alias("group_size"), best.alias("best")), "equal-texts")
     return rows.join(groups, ["level", "name"]).select(
         F.col("id").alias(id_col), F.col("best.id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("best.row")).alias("kept"), F.col("sha").alias("text_sha256"))
