@@ -51,3 +51,35 @@ def with_previous(df: DataFrame, keys: Sequence[str], fine: Column, coarse_of_fi
         .withColumn(out, F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_prev")))
         .drop("_f", "_c", "_prev", "_rn", "_last", "_carry")
     )
+
+
+def with_latest(df: DataFrame, keys: Sequence[str], fine: Column, coarse_of_fine, order: Sequence[Column],
+                value: str, out: str = "latest") -> DataFrame:
+    """Add ``out``: the last non-NULL ``value`` at or before each row, per ``keys``, in ``order``.
+
+    Buckets and ties are as in ``with_previous``. Rows that ask for a value and rows that hold
+    one can be put into one table: that is an as-of join in which no key is too large for a task.
+    """
+    keys = list(keys)
+    first, last = Window.unboundedPreceding, Window.unboundedFollowing
+    newest = lambda column, window: F.last(column, ignorenulls=True).over(window)
+    in_fine = Window.partitionBy(*keys, "_f").orderBy(*order)
+    rows = df.withColumn("_f", fine).withColumn("_c", coarse_of_fine(F.col("_f"))).withColumns({
+        "_here": newest(value, in_fine.rowsBetween(first, 0)),
+        "_last": newest(value, in_fine.rowsBetween(first, last)),
+        "_rn": F.row_number().over(in_fine),
+    })
+    in_coarse = Window.partitionBy(*keys, "_c").orderBy("_f")
+    buckets = rows.where("_rn = 1").select(*keys, "_f", "_c", "_last").withColumns({
+        "_before": newest("_last", in_coarse.rowsBetween(first, -1)),
+        "_last_c": newest("_last", in_coarse.rowsBetween(first, last)),
+        "_rn_c": F.row_number().over(in_coarse),
+    })
+    earlier = Window.partitionBy(*keys).orderBy("_c").rowsBetween(first, -1)
+    coarse = buckets.where("_rn_c = 1").select(*keys, "_c", newest("_last_c", earlier).alias("_before_c"))
+    carried = buckets.join(coarse, [*keys, "_c"]).select(*keys, "_f", F.coalesce("_before", "_before_c").alias("_carried"))
+    return (
+        rows.join(carried, [*keys, "_f"])
+        .withColumn(out, F.coalesce("_here", "_carried"))
+        .drop("_f", "_c", "_here", "_last", "_rn", "_carried")
+    )
