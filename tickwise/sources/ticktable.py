@@ -283,3 +283,35 @@ def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict | None =
     rows.select(*TICK_COLUMNS).write.option("batchsize", batch_size).jdbc(
         url, table, mode="append", properties=properties or {}
     )
+
+
+# Table property naming the folder whose days are being switched to.
+SWITCHING_TO = "tickwise.switching_to"
+
+
+def switch_days(spark: SparkSession, name: str, root: str, days: Iterable[dt.date]) -> None:
+    """Give each listed day the files written for it under ``root``; a day without any leaves the table.
+
+    The table notes the switch first. If it breaks off, ``finish_switch`` completes it, so that
+    rows that moved between days are never kept on both.
+    """
+    spark.createDataFrame([(d,) for d in days], "day date").write.parquet(f"{root}-days")
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{SWITCHING_TO}' = '{root}')")
+    finish_switch(spark, name)
+
+
+def finish_switch(spark: SparkSession, name: str) -> None:
+    """Complete a switch of days that broke off; does nothing if there is none."""
+    root = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}.get(SWITCHING_TO)
+    if root is None:
+        return
+    with changing(name):
+        for row in spark.read.parquet(f"{root}-days").collect():
+            spec, folder = f"PARTITION (day = DATE'{row.day.isoformat()}')", f"{root}/day={row.day.isoformat()}"
+            if files_in(spark, folder):
+                spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {spec} LOCATION '{folder}'")
+                spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION '{folder}'")
+            else:
+                spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}")
+        spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES IF EXISTS ('{SWITCHING_TO}')")
+    spark.catalog.refreshTable(name)
