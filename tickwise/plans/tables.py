@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.joins import join_small
@@ -84,6 +85,20 @@ def _commit(batch: DataFrame, progress_path: str, group_id: str) -> None:
     ).write.mode("append").parquet(progress_path)
 
 
+def reachable_keys(batch_keys: DataFrame, most: int = 100) -> Column:
+    """A condition that holds for every stored tick whose key can be in the batch.
+
+    It consists of plain comparisons, so Parquet skips row groups by their least and greatest
+    values: one range of sequences per product, or a common one beyond ``most`` products.
+    """
+    spans = batch_keys.groupBy("product_id").agg(F.min("sequence").alias("first"), F.max("sequence").alias("last"))
+    found = spans.limit(most + 1).collect()
+    if len(found) > most:
+        return F.col("sequence").between(*spans.agg(F.min("first"), F.max("last")).first())
+    ranges = [(F.col("product_id") == r.product_id) & F.col("sequence").between(r.first, r.last) for r in found]
+    return reduce(Column.__or__, ranges, F.lit(False))
+
+
 def merge_topic_job(spark: SparkSession, records: DataFrame, registry: DataFrame, name: str,
                     quarantine_path: str, progress_path: str, group_id: str = MERGE_GROUP) -> None:
     """Insert accepted topic ticks whose (product_id, sequence) is new to the table.
@@ -101,11 +116,11 @@ def merge_topic_job(spark: SparkSession, records: DataFrame, registry: DataFrame
     keyed = ok.where(F.col("sequence").isNotNull())
     first = Window.partitionBy("product_id", "sequence").orderBy("timestamp", "partition", "offset")
     earliest = keyed.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1)
-    # Only stored keys that occur in the batch can block an insert: filter the table's
-    # two key columns by the batch's keys first (broadcast when the batch is small), so
-    # the whole table's keys are never shuffled for one batch.
+    # Only stored keys that occur in the batch can block an insert: read the row groups that may
+    # hold such keys, and filter them by the batch's keys first (broadcast when the batch is
+    # small), so the whole table's keys are neither read nor shuffled for one batch.
     batch_keys = earliest.select("product_id", "sequence")
-    stored_keys = spark.table(name).where(F.col("sequence").isNotNull()).select("product_id", "sequence")
+    stored_keys = spark.table(name).where(reachable_keys(keyed)).select("product_id", "sequence")
     known = join_small(stored_keys, batch_keys, ["product_id", "sequence"], "left_semi")
     new = earliest.join(known.distinct(), ["product_id", "sequence"], "left_anti")
     inserts = new.select(ok.drop("timestamp").columns).unionByName(ok.where(F.col("sequence").isNull()).drop("timestamp"))

@@ -6,7 +6,6 @@ With the Kafka connector on the classpath the same envelopes come from
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.joins import join_small
 from tickwise.functions.ordering import tick_order_key
 from tickwise.schemas import TOPIC
+from tickwise.session import new_work_dir, remove_folder
 
 
 def latest_commits(offsets: DataFrame, group_id: str) -> DataFrame:
@@ -50,15 +50,18 @@ def assign_partitions(records: DataFrame, partitions: int) -> DataFrame:
     return records.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
 
 
-def assign_offsets(records: DataFrame, base: DataFrame | None = None) -> DataFrame:
+def in_slices(records: DataFrame) -> DataFrame:
+    """Add the slice (input partition) of each record and its place there."""
+    return records.withColumn("_slice", F.spark_partition_id()).withColumn("_seq", F.monotonically_increasing_id())
+
+
+def assign_offsets(tagged: DataFrame, base: DataFrame | None = None) -> DataFrame:
     """Dense, increasing offsets per topic partition, continuing from ``base`` ends.
 
-    Offsets are numbered within each (topic partition, input partition) slice and shifted by
-    the running size of the earlier slices, so no topic partition is numbered on one task.
+    Offsets are numbered within each (topic partition, slice) and shifted by the running size
+    of the earlier slices, so no topic partition is numbered on one task. Store records once
+    they are ``in_slices``: a task that ran again could otherwise deal them differently.
     """
-    tagged = records.withColumn("_slice", F.spark_partition_id()).withColumn(
-        "_seq", F.monotonically_increasing_id()
-    )
     counts = tagged.groupBy("partition", "_slice").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("partition").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.withColumn("_start", F.coalesce(F.sum("_n").over(w), F.lit(0)))
@@ -96,17 +99,17 @@ def write_topic(records: DataFrame, path: str, partitions: int = 12, topic: str
         base = existing.groupBy("partition").agg((F.max("offset") + 1).alias("end_offset"))
     except AnalysisException:
         base = None
-    # Offsets are numbered from two passes over the keyed records; persisting them
-    # evaluates the input once and gives both passes the same slices.
-    keyed = assign_partitions(out, partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    # Offsets are numbered in two passes over the records. Stored with their slices, these stay
+    # the same in both, even if executors are lost between them.
+    staged = new_work_dir(spark, "topic-records")
+    sliced = in_slices(assign_partitions(out, partitions))
     try:
-        stamped = assign_offsets(keyed, base).select(
-            "key", "value", F.lit(topic).alias("topic"), "partition", "offset",
-            "timestamp", *lineage,
-        )
-        stamped.write.mode("append").parquet(path)
+        sliced.write.parquet(staged)
+        assign_offsets(spark.read.schema(sliced.schema).parquet(staged), base).select(
+            "key", "value", F.lit(topic).alias("topic"), "partition", "offset", "timestamp", *lineage,
+        ).write.mode("append").parquet(path)
     finally:
-        keyed.unpersist()
+        remove_folder(spark, staged)
     return spark.read.parquet(path)
 
 
