@@ -77,3 +77,10 @@ def test_a_changed_record_does_not_lead_to_the_root(spark):
         ["doc_id", "source", "lang", "n_chars", F.when(F.col("doc_id") == 7, F.lit("changed")).otherwise(F.col("text"))]))
     checked = merkle.merkle_manifest(df, carry=["arrived"]).withColumn("ok", merkle.folded_root("arrived") == F.col("root"))
     assert [r.doc_id for r in checked.where("NOT ok").collect()] == [7]
+
+
+def test_the_plan_stays_small_for_a_high_tree(spark):
+    docs = spark.range(2500).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.lit("en").alias("lang"),
+                                    (F.col("id") % 2).cast("string").alias("source"), F.lit(1).alias("n_chars"))
+    plan = merkle.merkle_manifest(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") <= 12

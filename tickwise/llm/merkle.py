@@ -18,6 +18,8 @@ from tickwise.llm.shared import numbered, stage_table
 
 FANOUT = 3
 SLOTS = [f"slot{k}" for k in range(FANOUT)]
+# Levels of the tree that one query plan goes down.
+LEVELS_PER_PLAN = 4
 RECORD_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
@@ -34,7 +36,8 @@ def grown(nodes: DataFrame, purpose: str) -> tuple[list[DataFrame], DataFrame]:
     """The levels above ``nodes`` (``grp``, ``position``, ``size``, ``digest``) and each group's last node.
 
     A level has one row per parent with its children's digests in the slot columns. ``top``
-    tells the level on which a group's last node lies.
+    tells the level on which a group's last node lies. The last nodes are written once, since
+    paths start from them on every level.
     """
     levels, tops = [], [nodes.where("size = 1").select("grp", "digest", F.lit(0).alias("top"))]
     largest = nodes.agg(F.max("size")).first()[0] or 0
@@ -46,7 +49,7 @@ def grown(nodes: DataFrame, purpose: str) -> tuple[list[DataFrame], DataFrame]:
         levels.append(nodes)
         tops.append(nodes.where("size = 1").select("grp", "digest", F.lit(len(levels)).alias("top")))
         largest = -(-largest // FANOUT)
-    return levels, reduce(DataFrame.union, tops)
+    return levels, stage_table(reduce(DataFrame.union, tops), f"{purpose}-last")
 
 
 def with_own_siblings(own: Column) -> Column:
@@ -60,7 +63,8 @@ def with_paths(nodes: DataFrame, levels: Sequence[DataFrame], tops: DataFrame) -
     """``nodes`` with ``path``, their siblings level by level, and ``above`` of their group.
 
     ``tops`` has each group's ``grp``, ``top``, ``path`` (from its last node on) and ``above``.
-    Paths go down from parent to child, so a level costs a join of its own size.
+    Paths go down from parent to child, so a level costs a join of its own size. They are
+    written every ``LEVELS_PER_PLAN`` levels, which bounds the plans that the driver holds.
     """
     def last_nodes(level):
         return tops.where(F.col("top") == level).select("grp", F.lit(0).cast("long").alias("position"), "path", "above")
@@ -73,6 +77,8 @@ def with_paths(nodes: DataFrame, levels: Sequence[DataFrame], tops: DataFrame) -
                 F.array(*SLOTS)[F.col("own")].isNotNull())
             known = children.select("grp", (F.col("position") * FANOUT + F.col("own")).alias("position"),
                                     with_own_siblings(F.col("own")).alias("path"), "above").union(last_nodes(level))
+            if level % LEVELS_PER_PLAN == 0:
+                known = stage_table(known, "merkle-paths")
     alone = nodes.where("size = 1").join(last_nodes(0).drop("position"), "grp")
     if not levels:
         return alone
@@ -101,8 +107,8 @@ def merkle_manifest(docs: DataFrame, id_col: str = "doc_id", group_col: str = "s
     upper, root = grown(roots, "merkle-top")
     no_path = F.array().cast("array<struct<before:string,after:string>>")
     placed = with_paths(roots, upper, root.select("grp", "top", no_path.alias("path"), F.col("digest").alias("above")))
-    tops = placed.select(F.col("member").alias("grp"), "top", "path",
-                         F.struct(F.col("digest").alias("subroot"), F.col("above").alias("root")).alias("above"))
+    tops = stage_table(placed.select(F.col("member").alias("grp"), "top", "path",
+                                     F.struct(F.col("digest").alias("subroot"), F.col("above").alias("root")).alias("above")), "merkle-tops")
     return with_paths(leaves, levels, tops).select(
         F.col("id").alias(id_col), F.col("digest").alias("leaf"), "above.subroot", "above.root", "path", *[f"carried.{c}" for c in carry])
 
