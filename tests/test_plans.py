@@ -4,6 +4,7 @@ from tests.conftest import data_dir
 from tickwise.functions.timeexpr import as_of_column
 from tickwise.operators import analytics as A
 from tickwise.operators import filters, topk
+from tickwise.operators.records import typed_records
 from tickwise.session import configure, new_work_dir
 from tickwise.sources import ticktable
 from tickwise.sources.tables import read_ticks
@@ -49,3 +50,10 @@ def test_analytics_plans_have_no_python(spark):
                A.cross_rate_buckets(ticks), topk.latest_price(ticks)):
         p = plan(df)
         assert "Python" not in p and "ArrowEval" not in p
+
+
+def test_records_are_decoded_once_however_filtered(spark):
+    records = spark.createDataFrame([(None, b"x", "t", 0, 1, None)], "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    registry = spark.createDataFrame([(1, "{}")], "schema_id int, schema_json string")
+    accepted = typed_records(records, registry).where("reject_reason IS NULL AND sequence IS NOT NULL").select("offset", "product_id", "sequence")
+    assert accepted._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1

@@ -9,6 +9,7 @@ from tickwise.functions.avro import header_schema_id
 from tickwise.functions.joins import join_small
 from tickwise.functions.timeexpr import utc_day
 from tickwise.operators.records import typed_records
+from tickwise.session import stage_table
 from tickwise.sources.topic import commit_order_key
 
 # Size units of the readable footprint, in steps of 1024.
@@ -165,13 +166,14 @@ def find_unloaded(records: DataFrame, registry: DataFrame, ticks: DataFrame) ->
     A record is stored if ``ticks`` has its product and sequence; records without a sequence
     are left out. Missing records of a partition with no stored one between them are one
     stretch, known by the last stored offset before it. That offset is found within blocks
-    of offsets and carried from block to block, so no partition lands whole on one task.
+    of offsets and carried from block to block, so no partition lands whole on one task. Both
+    steps read the same rows, which are written once, so that records are decoded only once.
     """
     accepted = record_outcomes(records, registry).where("reject_reason IS NULL AND sequence IS NOT NULL")
     stored = ticks.where("sequence IS NOT NULL").select("product_id", "sequence").distinct().withColumn("stored", F.lit(True))
-    found = accepted.select("partition", "offset", "product_id", "sequence").join(stored, ["product_id", "sequence"], "left").select(
+    found = stage_table(accepted.select("partition", "offset", "product_id", "sequence").join(stored, ["product_id", "sequence"], "left").select(
         "partition", "offset", F.when(F.col("stored"), F.col("offset")).alias("stored_at"),
-        F.floor(F.col("offset") / OFFSET_BLOCK).alias("block"))
+        F.floor(F.col("offset") / OFFSET_BLOCK).alias("block")), "topic-positions")
     before = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     carried = found.groupBy("partition", "block").agg(F.max("stored_at").alias("last")).select(
         "partition", "block", F.max("last").over(before("partition").orderBy("block")).alias("carried"))

@@ -29,11 +29,15 @@ def with_writer_schema(records: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def decoded_records(records: DataFrame, registry: DataFrame) -> DataFrame:
-    """Every record with ``_ok`` and the decoded wire fields (NULL when undecodable)."""
+    """Every record with ``_ok`` and the decoded wire fields (NULL when undecodable).
+
+    The decoded record passes a one-row generator: a later filter on its fields would
+    otherwise move below the decoder and decode every record again in a second Python worker.
+    """
     with_schema = with_writer_schema(spread_for_cpu(records), registry)
-    decoded = with_schema.withColumn(
-        "_d", F.when(F.col("_schema_json").isNotNull(), decode_framed(F.col("value"), F.col("_schema_json")))
-    )
+    body = F.when(F.col("_schema_json").isNotNull(), decode_framed(F.col("value"), F.col("_schema_json")))
+    decoded = with_schema.withColumn("_body", body).select(
+        *with_schema.columns, F.inline(F.array(F.struct(F.col("_body").alias("_d")))))
     return decoded.select(
         *records.columns, "schema_id",
         F.coalesce(F.col("_d.ok"), F.lit(False)).alias("_ok"),
