@@ -116,3 +116,17 @@ def test_matching_equals_brute_force():
         a, b = tree(rng), tree(rng)
         a.tag = b.tag
         assert W.match(a, b, set()) == brute_match(a, b)
+
+
+def test_pages_with_an_article_element_are_aligned_too(spark, monkeypatch):
+    # A made-up site: the article holds nearly all text of each page.
+    site = "".join(f"<div><p>Section {i} of our site</p></div>" for i in range(3))
+    rows = [(i, f"http://a.example/{i}", f"<body>{site}<article><h1>Title {i}</h1><p>{f'Own words {i}. ' * 20}</p></article></body>") for i in range(6)]
+    aligned = []
+    match = W.match
+    monkeypatch.setattr(W, "match", lambda a, b, same, sized=True: aligned.append(a.tag) or match(a, b, same, sized))
+    texts = W.main_texts([html for _, _, html in rows])
+    assert aligned.count("html") == 6 * 5
+    assert texts == [f"Title {i}\n\n{f'Own words {i}. ' * 20}".strip() for i in range(6)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in W.extract_main_text(pages).collect()} == dict(enumerate(texts))

@@ -8,7 +8,6 @@ from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,10 +137,11 @@ def kind(node) -> str:
     return "" if isinstance(node, str) else node.tag
 
 
-def match(a: Node, b: Node, same: set[int]) -> int:
+def match(a: Node, b: Node, same: set[int], sized: bool = True) -> int:
     """Simple tree matching of two elements of one tag: the size of the largest matching that
     keeps order and parents. Adds to ``same`` the ids of texts of ``a`` that the matched text
-    of ``b`` repeats, except those inside an article element."""
+    of ``b`` repeats, except those inside an article element. Unless the size is wanted,
+    articles are matched with each other but not looked into."""
     x, y = a.children, b.children
     lo, end, most = 0, 0, min(len(x), len(y))
     # Children of equal shape at both ends match each other, those that repeat a last text
@@ -160,8 +160,8 @@ def match(a: Node, b: Node, same: set[int]) -> int:
             size += 1
             if u.strip() == v.strip():
                 same.add(id(u))
-        else:
-            size += match(u, v, set() if u.tag in ARTICLE else same)
+        elif sized or u.tag not in ARTICLE:
+            size += match(u, v, set() if u.tag in ARTICLE else same, sized)
     return size
 
 
@@ -169,6 +169,8 @@ def aligned(x: list, y: list) -> list[tuple]:
     """The pairs of children in the heaviest order-preserving matching."""
     if not x or not y:
         return []
+    if len(x) == len(y) == 1:
+        return [(x[0], y[0])] if kind(x[0]) == kind(y[0]) else []
     weight = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
     value = {}
     for i, u in enumerate(x):
@@ -246,12 +248,9 @@ class Page:
 
     def __init__(self, html: str):
         self.tree = parse(html)
-        root = content_root(self.tree, set())
-        self.texts = blocks(root, set())
+        self.texts = blocks(content_root(self.tree, set()), set())
         # A hash of each text above its length, to compare pages by.
         self.marks = {zlib.crc32(t.encode()) << 20 | min(len(t), 0xFFFFF) for t in self.texts}
-        # Other pages can't change the text of an article element.
-        self.settled = root.tag in ARTICLE or not self.texts
 
 
 def clearly_different(a: set[int], b: set[int]) -> bool:
@@ -278,13 +277,13 @@ def main_text(page: Page, references: list[Page]) -> str:
     unless their element is a menu, advert, form or the like. With fewer than
     ``LEAST_REPEATS`` such pages, a repeated text may be a coincidence and stays.
     """
-    others = [] if page.settled else [r for r in references if clearly_different(page.marks, r.marks)]
+    others = [r for r in references if clearly_different(page.marks, r.marks)]
     if len(others) < LEAST_REPEATS:
         return "\n\n".join(page.texts)
     repeats: Counter = Counter()
     for other in others:
         same: set[int] = set()
-        match(page.tree, other.tree, same)
+        match(page.tree, other.tree, same, sized=False)
         repeats.update(same)
     template = {t for t, n in repeats.items() if n >= max(LEAST_REPEATS, LEAST_SHARE * len(others))}
     return "\n\n".join(blocks(content_root(page.tree, template), template))
@@ -303,25 +302,25 @@ def choose_references(table: pa.Table) -> pa.Table:
     return table.take(pa.array(different_pages([set(m) for m in table["marks"].to_pylist()]), pa.int64()))
 
 
-def host_references(read: DataFrame, hosts: DataFrame) -> DataFrame:
+def host_references(marked: DataFrame, hosts: DataFrame) -> DataFrame:
     """``(host, key)`` of the pages that the others of each of ``hosts`` are aligned with.
 
     They are chosen from all pages of the host, first within buckets that depend on the pages
     alone, so neither the tasks nor the order of the rows matter.
     """
-    found = read.where(F.size("marks") > 0).select("host", "key", "marks").dropDuplicates(["host", "key"]).join(hosts, "host")
+    found = marked.where(F.size("marks") > 0).select("host", "key", "marks").dropDuplicates(["host", "key"]).join(hosts, "host")
     kind = "host string, bucket long, key long, marks array<long>"
-    found = found.select("host", F.pmod("key", "buckets").alias("bucket"), "key", "marks").groupBy("host", "bucket").applyInArrow(choose_references, kind)
+    found = found.select("host", F.pmod("key", "parts").alias("bucket"), "key", "marks").groupBy("host", "bucket").applyInArrow(choose_references, kind)
     return found.groupBy("host").applyInArrow(choose_references, kind).select("host", "key")
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``(id, url, text)`` per page: its article, blocks joined by an empty line.
 
-    A page whose text stands in an article element is settled by itself. Every other page is
-    aligned with the clearly different pages of its host, wherever they lie. NULL and empty
-    pages, and pages without an article, have an empty text. A NULL or odd url counts as a
-    host of its own. Repeated rows are all returned.
+    Every page is aligned with the clearly different pages of its host, wherever they lie.
+    These are chosen by hashes of their texts; after that each page travels once. NULL and
+    empty pages, and pages without an article, have an empty text. A NULL or odd url counts
+    as a host of its own. Repeated rows are all returned.
     """
     small_batches(pages.sparkSession)
     types = [pages.schema[c].dataType.simpleString() for c in (id_col, url_col)]
@@ -329,27 +328,21 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
                         F.lower(F.regexp_extract(F.coalesce(url_col, F.lit("")), r"^[^/]*//([^/?#]*)", 1)).alias("host"))
     rows = rows.withColumn("key", F.xxhash64("html"))
 
-    def read_alone(batches):
+    def mark(batches):
         for batch in batches:
-            found = [Page(h) for h in batch.column(2).to_pylist()]
-            settled = pa.array([p.settled for p in found], pa.bool_())
-            yield pa.RecordBatch.from_arrays([
-                *(batch.column(i) for i in (0, 1, 3, 4)), pc.if_else(settled, pa.scalar(None, pa.string()), batch.column(2)),
-                pa.array(["\n\n".join(p.texts) if p.settled else None for p in found], pa.string()),
-                pa.array([list(p.marks) for p in found], pa.list_(pa.int64()))], ["id", "url", "host", "key", "html", "text", "marks"])
-
-    read = stage_table(spread_for_cpu(rows).mapInArrow(
-        read_alone, f"id {types[0]}, url {types[1]}, host string, key long, html string, text string, marks array<long>"), "page-texts")
-    groups = lambda n: F.ceil(n / PAGES_TOGETHER)
-    hosts = stage_table(read.groupBy("host").agg(groups(F.count("html")).alias("parts"), groups(F.count("*")).alias("buckets")).where("parts > 0"), "page-hosts")
-    chosen = stage_table(host_references(read, hosts), "page-references")
+            marks = [list(Page(h).marks) for h in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(marks, pa.list_(pa.int64()))], ["host", "key", "marks"])
+
+    marked = stage_table(spread_for_cpu(rows.select("host", "key", "html")).mapInArrow(mark, "host string, key long, marks array<long>"), "page-marks")
+    hosts = stage_table(marked.groupBy("host").agg(F.ceil(F.count("*") / PAGES_TOGETHER).alias("parts")), "page-hosts")
+    chosen = stage_table(host_references(marked, hosts), "page-references")
     references = rows.join(chosen, ["host", "key"]).dropDuplicates(["host", "key"]).join(hosts, "host").select(
         "host", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(False).alias("own"),
         F.lit(None).cast(types[0]).alias("id"), F.lit(None).cast(types[1]).alias("url"), "html")
     # Dealt by a running number, so that repeated rows spread too.
-    still_open = read.where("html IS NOT NULL").withColumn("n", F.xxhash64(F.monotonically_increasing_id())).join(hosts, "host").select(
+    dealt = rows.withColumn("n", F.xxhash64(F.monotonically_increasing_id())).join(hosts, "host").select(
         "host", F.pmod("n", "parts").alias("part"), F.lit(True).alias("own"), "id", "url", "html")
-    together = still_open.union(references).repartition("host", "part").sortWithinPartitions("host", "part", "own")
+    together = dealt.union(references).repartition("host", "part").sortWithinPartitions("host", "part", "own")
 
     def align(batches):
         at, known = None, []
@@ -366,8 +359,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
             rest = batch.take(pa.array(places, pa.int64()))
             yield pa.RecordBatch.from_arrays([rest.column(3), rest.column(4), pa.array(texts, pa.string())], ["id", "url", "text"])
 
-    aligned_texts = together.mapInArrow(align, f"id {types[0]}, url {types[1]}, text string")
-    return read.where("html IS NULL").select("id", "url", "text").union(aligned_texts).withColumnsRenamed({"id": id_col, "url": url_col})
+    return together.mapInArrow(align, f"id {types[0]}, url {types[1]}, text string").withColumnsRenamed({"id": id_col, "url": url_col})
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
