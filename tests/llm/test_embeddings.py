@@ -1,6 +1,10 @@
+from math import comb
+from pathlib import Path
+
 import numpy as np
 
 from tickwise.llm import embeddings as E
+from tickwise.session import checkpoint_root
 
 
 def brute(vectors, least=0.9):
@@ -63,3 +67,39 @@ def test_wide_vectors_are_found_too(spark):
     found = {r.vec_id: r.n_links for r in E.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
     for k in range(4):
         assert sum(found[300 * k + i] for i in range(150)) >= 0.95 * 150
+
+
+def near_group(size, seed=7):
+    """Made-up vectors around one centre, most of them near each other, and as many far ones."""
+    rng = np.random.default_rng(seed)
+    centre = rng.normal(size=64)
+    near = [(centre + rng.normal(size=64) * rng.uniform(0.1, 0.5)).astype(np.float32).tolist() for _ in range(size)]
+    return near + [rng.normal(size=64).astype(np.float32).tolist() for _ in range(size)]
+
+
+def test_storage_follows_the_rows_not_the_pairs(spark):
+    vectors = near_group(1_000)
+    staged = lambda: {p: p.stat().st_size for p in Path(checkpoint_root(spark), "tickwise").rglob("*.parquet")}
+    before = staged()
+    found = E.near_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>"))
+    assert found.agg({"n_links": "sum"}).first()[0] > 200_000
+    assert sum(size for path, size in staged().items() if path not in before) <= 4 * 256 * len(vectors)
+
+
+def test_long_lists_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(E, "LONG_LIST", 40)
+    vectors = near_group(150)
+    found = {r.vec_id: r for r in E.near_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")).collect()}
+    near, group = brute(vectors)
+    links = sum(map(len, near))
+    assert all(found[i].n_links <= len(near[i]) for i in found)
+    assert links > 5_000 and sum(r.n_links for r in found.values()) >= 0.98 * links
+    assert [found[i].component_id for i in range(len(vectors))] == group
+
+
+def test_longer_tables_are_met_in_shorter_lists():
+    met = []
+    for rows in (50_000, 5_000_000):
+        combined, turns = E.choose_lists(64, rows, 0.9)
+        met.append(rows * turns * 4 / (comb(64, combined) * 2 ** combined))
+    assert max(met) <= E.MEETINGS
