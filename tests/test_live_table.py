@@ -83,3 +83,20 @@ def test_a_stopped_load_goes_on_where_it_was(spark):
     load({"availableNow": True}).awaitTermination()
     spark.catalog.refreshTable(table)
     assert spark.table(table).count() == want
+
+
+def test_a_load_that_never_rests_is_stopped_behind_the_batch_under_way():
+    class Busy:  # a made-up load that ends a batch between any two looks at it
+        isActive, status, batches, stopped = True, {"isTriggerActive": True}, 0, None
+
+        @property
+        def recentProgress(self):
+            self.batches += 1
+            return [{"batchId": i, "numInputRows": 10} for i in range(self.batches)]
+
+        def stop(self):
+            self.stopped = self.batches
+
+    load = Busy()
+    stop_between_batches(load, after=2, timeout_s=5)
+    assert load.stopped == 3

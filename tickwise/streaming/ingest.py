@@ -92,15 +92,20 @@ def start_table_load(records: DataFrame, registry: Callable[[], DataFrame], tabl
 def stop_between_batches(query: StreamingQuery, after: int = 0, timeout_s: float = 120.0) -> None:
     """Stop a load once ``after`` batches with rows, and the one under way, are written.
 
-    A load started again with the same checkpoint goes on behind them. After ``timeout_s``
-    the load is stopped where it is; the batch that breaks is then repeated.
+    A load started again with the same checkpoint goes on behind them. A load that never
+    rests is stopped as its next batch begins, and after ``timeout_s`` any load is stopped
+    where it is; the batch that breaks is then repeated.
     """
     deadline = time.time() + timeout_s
-    written = 0
+    written, under_way = 0, None
     while query.isActive and time.time() < deadline:
-        written = max(written, sum(p["numInputRows"] > 0 for p in query.recentProgress))
-        if written >= after and not query.status["isTriggerActive"]:
-            break
+        progress = query.recentProgress
+        written = max(written, sum(p["numInputRows"] > 0 for p in progress))
+        if written >= after:
+            last = progress[-1]["batchId"] if progress else -1
+            under_way = last + 1 if under_way is None else under_way
+            if last >= under_way or not query.status["isTriggerActive"]:
+                break
         time.sleep(0.05)
     query.stop()
 
