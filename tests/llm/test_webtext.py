@@ -130,3 +130,37 @@ def test_pages_with_an_article_element_are_aligned_too(spark, monkeypatch):
     assert texts == [f"Title {i}\n\n{f'Own words {i}. ' * 20}".strip() for i in range(6)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     assert {r.page_id: r.text for r in W.extract_main_text(pages).collect()} == dict(enumerate(texts))
+
+
+def test_what_is_left_out_anyway_is_not_aligned(monkeypatch):
+    # A made-up site with a long menu on each page.
+    menu = "".join(f"<li><a href='/{i}'>Topic {i}</a></li>" for i in range(50))
+    pages = [f"<body><nav><ul>{menu}</ul></nav><div><p>Our site</p><p>Own words {i}</p></div></body>" for i in range(5)]
+    aligned = []
+    match = W.match
+    monkeypatch.setattr(W, "match", lambda a, b, same, sized=True: aligned.append(a.tag) or match(a, b, same, sized))
+    assert W.main_texts(pages) == [f"Own words {i}" for i in range(5)]
+    assert set(aligned) == {"html", "body", "div", "p"}
+
+
+def described(node):
+    return node if isinstance(node, str) else (node.tag, node.names, node.role, [described(c) for c in node.children])
+
+
+def test_plain_markup_gives_the_tree_of_the_general_parser(monkeypatch):
+    plain = ['<p class="a b" id="">', "<DIV Role=\"menu\">", "<br/>", "<input disabled />", "<li>", "</li>", "</p>", "</DIV>", "<!-- a-b -->", "<!doctype html>",
+             "<script>if (a </p> b)</script>", "<style></STYLE >", "x", "a &amp; b", "\n", '<a href="/?a=1&amp;b" title="a > b">']
+    odd = ["<", "<p class=a>", "<!-->", "<!-- a -- b -->", "<script>", "</ script>", "<script/>", "<scripts>", "&am", "<x-y>", '<p a="', "</>", "<?x?>", "<p/ >"]
+    rng = random.Random(3)
+
+    def general(html):
+        builder = W.Builder()
+        builder.feed(html)
+        builder.close()
+        return described(builder.root)
+
+    cases = [["".join(rng.choice(parts) for _ in range(rng.randrange(12))) for _ in range(2000)] for parts in (plain, plain + odd)]
+    expected = [[general(html) for html in some] for some in cases]
+    assert [described(W.parse(html)) for html in cases[1]] == expected[1]
+    monkeypatch.setattr(W.Builder, "feed", None)  # plain markup does without it
+    assert [described(W.parse(html)) for html in cases[0]] == expected[0]

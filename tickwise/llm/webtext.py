@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -37,6 +38,15 @@ ARTICLE = {"article", "main"}
 HEADER_NAMES = re.compile(r"header|masthead|banner", re.I)
 # Headings and paragraphs are left out only if a whole name says so: "share", but not "share-price".
 PLAIN = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "li", "td", "blockquote", "figcaption"}
+# Open elements that a start tag closes, unless one of the others lies between.
+CLOSES = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
+CLOSED_WITHIN = ("ul", "ol", "dl", "table", "div", "article", "section", "td")
+# Plain markup: a text, a start or end tag, a script or style with its content, a comment or doctype.
+ATTRIBUTES = r"""((?:[ \t\n]++[a-z][a-z0-9:_-]*+(?:="[^"]*+")?+)*+)"""
+PLAIN_MARKUP = re.compile(
+    rf"([^<]++)|<(?!(?:script|style)[^a-z0-9])([a-z][a-z0-9]*+){ATTRIBUTES}( ?/)?>|</([a-z][a-z0-9]*+)>"
+    rf"|<(script|style){ATTRIBUTES}>(.*?)</\s*\6\s*>|<!--(?![>-])[^-]*+(?:-[^-]++)*+-->|<!doctype[^>]*+>", re.I | re.A | re.S)
+ATTRIBUTE = re.compile(r"""([a-z][a-z0-9:_-]*+)(?:="([^"]*+)")?+""", re.I | re.A)
 # Elements nested deeper become neighbours, as in browsers, which also bounds all recursion.
 DEEPEST = 200
 
@@ -44,15 +54,20 @@ DEEPEST = 200
 class Node:
     """An element; children are elements and texts in order."""
 
-    __slots__ = ("tag", "names", "role", "children", "parent", "shape", "content", "depth")
+    __slots__ = ("tag", "names", "role", "children", "parent", "shape", "content", "depth", "beside")
 
     def __init__(self, tag: str, attributes: dict, parent: Node | None):
-        self.tag, self.parent, self.children, self.shape, self.content = tag, parent, [], None, None
+        self.tag, self.parent, self.children, self.shape, self.content, self.beside = tag, parent, [], None, None, None
         self.names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".strip()
         self.role = attributes.get("role") or ""
         self.depth = parent.depth + 1 if parent else 0
 
     def left_out(self) -> bool:
+        if self.beside is None:
+            self.beside = self.lies_beside()
+        return self.beside
+
+    def lies_beside(self) -> bool:
         if self.tag in LEFT_OUT_TAGS:
             return not (self.tag == "header" and inside(self, ARTICLE))
         return self.role in LEFT_OUT_ROLES or self.tag not in ("html", "body", "article", "main") and self.telling_name()
@@ -85,8 +100,7 @@ class Builder(HTMLParser):
         if tag == "html":
             return
         if tag not in INLINE:
-            closes = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
-            self.leave(closes.get(tag, ("p",)), ("ul", "ol", "dl", "table", "div", "article", "section", "td") if tag != "td" else ("tr", "table"))
+            self.leave(CLOSES.get(tag, ("p",)), CLOSED_WITHIN if tag != "td" else ("tr", "table"))
         parent = self.at if self.at.depth < DEEPEST else self.at.parent
         node = Node(tag, dict(attrs), parent)
         parent.children.append(node)
@@ -109,12 +123,35 @@ class Builder(HTMLParser):
 
 
 def parse(html: str) -> Node:
-    builder = Builder()
-    builder.feed(html)
-    builder.close()
+    """The tree of a page. Plain markup is split by one expression, which is faster; from the
+    first thing it doesn't know on, the page is left to ``HTMLParser``."""
+    builder, end = Builder(), 0
+    while token := PLAIN_MARKUP.match(html, end):
+        end = token.end()
+        text, tag, attributes, closed, ended, raw, raw_attributes, code = token.groups()
+        if text:
+            builder.handle_data(unescape(text))
+        elif tag:
+            builder.handle_starttag(tag.lower(), attribute_list(attributes))
+            if closed:
+                builder.handle_endtag(tag.lower())
+        elif ended:
+            builder.handle_endtag(ended.lower())
+        elif raw:
+            builder.handle_starttag(raw.lower(), attribute_list(raw_attributes))
+            if code:
+                builder.handle_data(code)
+            builder.handle_endtag(raw.lower())
+    if end < len(html):
+        builder.feed(html[end:])
+        builder.close()
     return builder.root
 
 
+def attribute_list(attributes: str) -> list[tuple[str, str]]:
+    return [(name.lower(), unescape(value)) for name, value in ATTRIBUTE.findall(attributes)] if attributes else []
+
+
 def shape(node) -> int:
     """Equal for subtrees with the same elements."""
     if isinstance(node, str):
@@ -141,7 +178,7 @@ def match(a: Node, b: Node, same: set[int], sized: bool = True) -> int:
     """Simple tree matching of two elements of one tag: the size of the largest matching that
     keeps order and parents. Adds to ``same`` the ids of texts of ``a`` that the matched text
     of ``b`` repeats, except those inside an article element. Unless the size is wanted,
-    articles are matched with each other but not looked into."""
+    articles and what is left out anyway are matched with each other but not looked into."""
     x, y = a.children, b.children
     lo, end, most = 0, 0, min(len(x), len(y))
     # Children of equal shape at both ends match each other, those that repeat a last text
@@ -160,7 +197,7 @@ def match(a: Node, b: Node, same: set[int], sized: bool = True) -> int:
             size += 1
             if u.strip() == v.strip():
                 same.add(id(u))
-        elif sized or u.tag not in ARTICLE:
+        elif sized or u.tag not in ARTICLE and not u.left_out():
             size += match(u, v, set() if u.tag in ARTICLE else same, sized)
     return size
 
@@ -286,7 +323,7 @@ def main_text(page: Page, references: list[Page]) -> str:
         match(page.tree, other.tree, same, sized=False)
         repeats.update(same)
     template = {t for t, n in repeats.items() if n >= max(LEAST_REPEATS, LEAST_SHARE * len(others))}
-    return "\n\n".join(blocks(content_root(page.tree, template), template))
+    return "\n\n".join(blocks(content_root(page.tree, template), template) if template else page.texts)
 
 
 def main_texts(pages: list[str]) -> list[str]:
